@@ -33,11 +33,10 @@ def episodes_of_persons(
     p = persons.select(
         F.col("final_nhs_number").alias("newnhsno"), "dob_census", "fu_lo", "fu_hi", *person_columns
     )
-    return (
-        episodes.select("newnhsno", *columns)
-        .join(p, "newnhsno")
-        .withColumn("age", age_in_years("start_date", "dob_census"))
-    )
+    linked = episodes.select("newnhsno", *columns).join(p, "newnhsno")
+    if "start_date" in columns:
+        linked = linked.withColumn("age", age_in_years("start_date", "dob_census"))
+    return linked
 
 
 def in_follow_up(age: Column) -> Column:

@@ -74,8 +74,25 @@ def persons(spark: SparkSession, data_dir: str, comps=None, match: str = "exact3
 def analysis_persons(spark: SparkSession, data_dir: str, comps=None) -> DataFrame:
     """Person table with ``cohort``, running variables and the printed ``analysis`` label."""
     cs = _comparisons(comps)
+    return with_cohort_and_running_variables(persons(spark, data_dir, cs), cs).withColumn(
+        "analysis", analysis_label(cs)
+    )
+
+
+def analysis_label(comps) -> "F.Column":
+    """Printed analysis label of the row's ``comparison``."""
     label = None
-    for c in cs:
+    for c in _comparisons(comps):
         cond = F.col("comparison") == c.name
         label = F.when(cond, F.lit(c.label)) if label is None else label.when(cond, F.lit(c.label))
-    return with_cohort_and_running_variables(persons(spark, data_dir, cs), cs).withColumn("analysis", label)
+    return label
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` treating nulls as equal (null cohorts are real groups)."""
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_r_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
