@@ -14,6 +14,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -111,17 +112,17 @@ def _vectorised(fn, *series: pd.Series) -> pd.Series:
     return pd.Series(np.array(out, dtype="float64"))
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _normal_p_udf(z: pd.Series) -> pd.Series:
     return _vectorised(normal_two_sided_p, z)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorised(t_two_sided_p, t, df)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_q_udf(p: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorised(t_quantile, p, df)
 
