@@ -197,3 +197,103 @@ def mse_bandwidths(
         return pd.DataFrame([row])
 
     return d.groupBy(*keys).applyInPandas(run, schema)
+
+
+def robust_bias_corrected(
+    x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, h: float, b: float,
+    t: np.ndarray | None = None, p: int = 1, q: int = 2, z: float = 1.959964,
+) -> dict[str, float]:
+    """Conventional and robust bias-corrected local-linear estimates at bandwidths ``h``, ``b``.
+
+    The bias of the order-``p`` fit is estimated by an order-``q`` fit on
+    bandwidth ``b`` and removed; the robust variance accounts for that
+    estimate (Calonico, Cattaneo and Titiunik 2014). Residuals are
+    nearest-neighbour residuals among the cells within ``max(h, b)``.
+    """
+    out = dict.fromkeys(["estimate", "se", "bias_corrected", "se_robust", "ci_lower_robust", "ci_upper_robust", "p_value_robust"], float("nan"))
+    parts = {}
+    for side, mask in (("l", x < c), ("r", x >= c)):
+        pool = mask & (np.abs(x - c) <= max(h, b))
+        order = np.argsort(x[pool], kind="stable")
+        ex, ey, ew = x[pool][order], y[pool][order], w[pool][order]
+        et = t[pool][order] if t is not None else None
+        wh = ew * (np.abs(ex - c) <= h)
+        wb = ew * (np.abs(ex - c) <= b)
+        if (wh > 0).sum() < p + 1 or (wb > 0).sum() < q + 1:
+            return out
+        rq = _design(ex - c, q)
+        rp = rq[:, : p + 1]
+        u = (ex - c) / h
+        lvec = (rp * wh[:, None]).T @ (u ** (p + 1))
+        inv_q = np.linalg.inv(rq.T @ (rq * wb[:, None]))
+        inv_p = np.linalg.inv(rp.T @ (rp * wh[:, None]))
+        e_p1 = np.zeros(q + 1)
+        e_p1[p + 1] = 1.0
+        qq = ((rp * wh[:, None]).T - h ** (p + 1) * np.outer(lvec, e_p1) @ (rq @ inv_q).T * wb[None, :]).T
+        dv = np.column_stack([ey] + ([et] if et is not None else []))
+        beta_p = inv_p @ (rp * wh[:, None]).T @ dv
+        beta_bc = inv_p @ qq.T @ dv
+        res = np.column_stack([_nn_res(ex, ey)] + ([_nn_res(ex, et)] if et is not None else []))
+        parts[side] = (beta_p[0], beta_bc[0], res, rp * wh[:, None], qq, inv_p)
+    tau_cl = parts["r"][0] - parts["l"][0]
+    tau_bc = parts["r"][1] - parts["l"][1]
+    if t is not None:
+        if tau_cl[1] == 0 or tau_bc[1] == 0:
+            return out
+        s = np.array([1.0 / tau_cl[1], -tau_cl[0] / tau_cl[1] ** 2])
+        est, bc = tau_cl[0] / tau_cl[1], tau_bc[0] / tau_bc[1]
+    else:
+        s = np.array([1.0])
+        est, bc = tau_cl[0], tau_bc[0]
+    v_cl = v_rb = 0.0
+    for side in ("l", "r"):
+        _, _, res, rpw, qq, inv_p = parts[side]
+        comb = res @ s
+        v_cl += (inv_p @ ((rpw * (comb ** 2)[:, None]).T @ rpw) @ inv_p)[0, 0]
+        v_rb += (inv_p @ ((qq * (comb ** 2)[:, None]).T @ qq) @ inv_p)[0, 0]
+    se, se_rb = math.sqrt(v_cl), math.sqrt(v_rb)
+    out.update(
+        estimate=float(est), se=se, bias_corrected=float(bc), se_robust=se_rb,
+        ci_lower_robust=float(bc - z * se_rb), ci_upper_robust=float(bc + z * se_rb),
+        p_value_robust=math.erfc(abs(bc / se_rb) / math.sqrt(2.0)) if se_rb > 0 else float("nan"),
+    )
+    return out
+
+
+RBC_COLUMNS = ["h", "b", "estimate", "se", "bias_corrected", "se_robust", "ci_lower_robust", "ci_upper_robust", "p_value_robust"]
+
+
+def robust_fits(
+    cells: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", w: str = "w",
+    t: str | None = None, cutoff: str = "cutoff",
+) -> DataFrame:
+    """Per fit group: MSE bandwidths and the conventional and robust bias-corrected estimates."""
+    keys = list(keys)
+    if cutoff not in keys:
+        keys.append(cutoff)
+    cols = [*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
+            F.col(w).cast("double").alias("_w")] + ([F.col(t).cast("double").alias("_t")] if t else [])
+    d = cells.select(*cols).where(F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_w").isNotNull())
+    key_schema = cells.select(*keys).schema
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields)
+    schema += ", " + ", ".join(f"{c} double" for c in RBC_COLUMNS)
+    use_t = bool(t)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        head = pdf.iloc[0]
+        xs, ys, ws = pdf["_x"].to_numpy(float), pdf["_y"].to_numpy(float), pdf["_w"].to_numpy(float)
+        ts = pdf["_t"].to_numpy(float) if use_t else None
+        c = float(head[cutoff])
+        h, b = select_bandwidth(xs, ys, ws, c, ts)
+        row = {k: head[k] for k in keys}
+        row.update(dict.fromkeys(RBC_COLUMNS))
+        if math.isfinite(h) and math.isfinite(b):
+            try:
+                stats = robust_bias_corrected(xs, ys, ws, c, h, b, ts)
+            except (np.linalg.LinAlgError, ZeroDivisionError, ValueError):
+                stats = {}
+            row.update(h=h, b=b)
+            row.update({k: (None if v is None or not math.isfinite(v) else v) for k, v in stats.items()})
+        return pd.DataFrame([row])
+
+    return d.groupBy(*keys).applyInPandas(run, schema)

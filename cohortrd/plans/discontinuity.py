@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CUTOFF, DEFAULT_UPTAKE_DEFINITION, LINEAR_OUTCOMES, OUTCOMES, RATE_SCALE, RD_OUTCOMES
 from ..functions.numeric import effectiveness, log_odds_of_rate
-from ..operators.bandwidth import mse_bandwidths
+from ..operators.bandwidth import mse_bandwidths, robust_fits
 from ..operators.discontinuity import local_linear_rd
 from ..operators.rates import rates_by
 from ..operators.regression import coefficient_table, fitted_with_band, ols
-from ..session import output_path
+from ..session import materialise, output_path
 from ..sinks import datasets
 from ..sources.lookups import uptake_long
 from ..sources.tables import UPTAKE, read_table
@@ -55,7 +55,7 @@ def cells(
         F.first("uptake")
     )
     uptake = uptake.select("cohort", *[F.col(str(k)).alias(f"uptake_{k}") for k in (1, 2, 3)])
-    return rates.join(link, keys).join(uptake, "cohort", "left")
+    return materialise(rates.join(link, keys).join(uptake, "cohort", "left"))
 
 
 def long_cells(df: DataFrame, outcomes: Sequence[str], x: str, segments: Sequence[str] = (), definition: int = DEFAULT_UPTAKE_DEFINITION) -> DataFrame:
@@ -391,3 +391,17 @@ def rd_input_cells(spark: SparkSession, data_dir: str, comparison: str = DEFAULT
             "uptake_1", "uptake_2", "uptake_3",
         )
     )
+
+
+def rd_bias_corrected_intervals(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Conventional and robust bias-corrected estimates and intervals at month 36,
+    sharp and fuzzy, per outcome (MSE bandwidths, nearest-neighbour variance)."""
+    long = _with_grid(long_cells(cells(spark, data_dir, comparison), RD_OUTCOMES, MONTH), [cutoff])
+    sharp = robust_fits(long, ["outcome"]).withColumn("design", F.lit("sharp"))
+    fuzzy = robust_fits(long.where(F.col("t").isNotNull()), ["outcome"], t="t").withColumn("design", F.lit("fuzzy"))
+    return sharp.unionByName(fuzzy).select(
+        "outcome", "design", F.col("cutoff").cast("int").alias("cutoff"), "h", "b", "estimate", "se",
+        "bias_corrected", "se_robust", "ci_lower_robust", "ci_upper_robust", "p_value_robust",
+    )

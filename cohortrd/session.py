@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +30,30 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder: ``spark.checkpoint.dir`` as the cluster names it.
 
-    Never invents a machine-local folder: a session without the setting is an
-    error, so jobs that cut lineage only run where the cluster provides one.
+    Only where the session has none is one set, under the output root (shared
+    storage on a cluster), never a machine-local temporary folder.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or output_root(spark).rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(path)
     return path
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (reliably, to the checkpoint folder) and cut its lineage.
+
+    Used for small intermediate results that several later stages read, such
+    as the cells of a family of fits, so they are computed once.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 
@@ -62,7 +71,3 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
-
-
-def env_path(name: str) -> str | None:
-    return os.environ.get(name)
