@@ -265,20 +265,25 @@ def rd_fit_mse(long: DataFrame, keys: Sequence[str], fuzzy: bool) -> DataFrame:
     return common.join_on(bw, fit, [*keys, "h"], "left")
 
 
-def _statistics(df: DataFrame, keys: Sequence[str], stats: dict[str, Column]) -> DataFrame:
+def _statistics(df: DataFrame, keys: Sequence[str], stats: dict[str, Column | str]) -> DataFrame:
+    def col(v):
+        return F.col(v) if isinstance(v, str) else v
+
     return df.select(
         *keys,
-        F.explode(F.array(*[F.struct(F.lit(k).alias("statistic"), v.cast("double").alias("value")) for k, v in stats.items()])).alias("s"),
+        F.explode(F.array(*[
+            F.struct(F.lit(k).alias("statistic"), col(v).cast("double").alias("value")) for k, v in stats.items()
+        ])).alias("s"),
     ).select(*keys, "s.statistic", "s.value")
 
 
+# Statistic name -> fit column it reports.
 FUZZY_STATS = {
-    "coef": F.col("estimate"), "ci_lower": F.col("ci_lower"), "ci_upper": F.col("ci_upper"),
-    "p_value": F.col("p_value"), "se": F.col("se"), "discontinuity": F.col("jump_y"),
+    "coef": "estimate", "ci_lower": "ci_lower", "ci_upper": "ci_upper",
+    "p_value": "p_value", "se": "se", "discontinuity": "jump_y",
 }
 SHARP_STATS = {
-    "sharp_disc": F.col("estimate"), "ci_lower_disc": F.col("ci_lower"),
-    "ci_upper_disc": F.col("ci_upper"), "p_value_disc": F.col("p_value"),
+    "sharp_disc": "estimate", "ci_lower_disc": "ci_lower", "ci_upper_disc": "ci_upper", "p_value_disc": "p_value",
 }
 
 
@@ -286,8 +291,8 @@ def rd_estimates(
     long: DataFrame,
     keys: Sequence[str],
     effectiveness_fit: bool = True,
-    sharp_stats: dict[str, Column] = SHARP_STATS,
-    fuzzy_stats: dict[str, Column] = FUZZY_STATS,
+    sharp_stats: dict[str, Column | str] = SHARP_STATS,
+    fuzzy_stats: dict[str, Column | str] = FUZZY_STATS,
 ) -> DataFrame:
     """Fuzzy and sharp fits (and the log-odds effectiveness fit) in long form."""
     keys = list(keys)
@@ -367,7 +372,7 @@ def rd_by_deprivation_quintile(spark: SparkSession, data_dir: str, comparison: s
     fuzzy_stats = {k: v for k, v in FUZZY_STATS.items() if k != "discontinuity"}
     est = rd_estimates(
         long, ["wimd_imd_quintile", "outcome"], effectiveness_fit=False,
-        sharp_stats={"sharp_disc": F.col("estimate")}, fuzzy_stats=fuzzy_stats,
+        sharp_stats={"sharp_disc": "estimate"}, fuzzy_stats=fuzzy_stats,
     )
     return est.select(F.col("wimd_imd_quintile").alias("quintile"), "outcome", "statistic", "value")
 
