@@ -140,6 +140,11 @@ def select_bandwidth(
 
     xl, yl, tl, wl = side(left)
     xr, yr, tr, wr = side(right)
+    with np.errstate(all="ignore"):
+        return _staged(xl, yl, tl, wl, xr, yr, tr, wr, c, c_bw, range_l, range_r, bw_max, p, q)
+
+
+def _staged(xl, yl, tl, wl, xr, yr, tr, wr, c, c_bw, range_l, range_r, bw_max, p, q):
     try:
         vdl, bdl, _ = _stage(xl, yl, tl, wl, c, q + 1, q + 1, q + 2, c_bw, range_l + 1e-8, 0)
         vdr, bdr, _ = _stage(xr, yr, tr, wr, c, q + 1, q + 1, q + 2, c_bw, range_r + 1e-8, 0)
