@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EXTRACT_YEARS
-from ..session import output_path
+from ..session import input_key, output_path
 from ..sinks import datasets
 from ..sources.episodes import raw_with_setting
 from . import common
@@ -47,7 +47,7 @@ def _completed_years(spark: SparkSession, manifest: str) -> set[int]:
 def episode_extract_restartable(
     spark: SparkSession,
     data_dir: str,
-    name: str = "hes_episodes_by_year",
+    name: str | None = None,
     years: Iterable[int] = EXTRACT_YEARS,
 ) -> DataFrame:
     """The episode extract written one financial year at a time.
@@ -58,7 +58,7 @@ def episode_extract_restartable(
     years and rewrites any other year whole, so a stop at any point loses
     nothing and duplicates nothing; rerunning a finished job changes nothing.
     """
-    base = output_path(spark, name)
+    base = output_path(spark, name or f"hes_episodes_by_year_{input_key(data_dir)}")
     manifest = base + "_manifest"
     years = list(years)
     done = _completed_years(spark, manifest)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def input_key(data_dir: str) -> str:
+    """Short stable key of an input folder, so restartable outputs of different
+    inputs never share progress records."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark).rstrip("/"), *parts])
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..config import EXTRACT_YEARS, FLAG_COLUMNS
 from ..operators.flags import flag_episodes
 from ..operators.linkage import follow_up_flags
-from ..session import output_path
+from ..session import input_key, output_path
 from ..sources.episodes import INPATIENT, OUTPATIENT, blank_id, harmonised
 from ..sources.lookups import validated_code_list
 from ..sources.tables import CODE_LIST, read_table
@@ -63,7 +63,7 @@ def streaming_person_outcome_flags(
     spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None
 ) -> DataFrame:
     """Run the flag stream to the end of the available input; return the current flags."""
-    table = output_path(spark, name or f"stream_person_flags_{comparison}")
+    table = output_path(spark, name or f"stream_person_flags_{comparison}_{input_key(data_dir)}")
     population = common.study_population(spark, data_dir, comparison).select(
         "final_nhs_number", "dob_census", "fu_lo", "fu_hi"
     )
@@ -93,9 +93,9 @@ def current_person_flags(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def streaming_monthly_episode_counts(spark: SparkSession, data_dir: str, name: str = "stream_monthly_episode_counts") -> DataFrame:
+def streaming_monthly_episode_counts(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Run the counting stream to the end of the available input; return the counts."""
-    table = output_path(spark, name)
+    table = output_path(spark, name or f"stream_monthly_episode_counts_{input_key(data_dir)}")
     counts = (
         episode_stream(spark, data_dir)
         .groupBy("setting", F.trunc("start_date", "month").alias("month"))
