@@ -60,25 +60,37 @@ def study_population(spark: SparkSession, data_dir: str, comps=None) -> DataFram
 PERSON_EXTRA = ["comparison", "fu_lo", "fu_hi"]
 
 
-def persons(spark: SparkSession, data_dir: str, comps=None, match: str = "exact3") -> DataFrame:
-    """The person table of one or more comparisons (lazy), with ``comparison``."""
+def persons(
+    spark: SparkSession, data_dir: str, comps=None, match: str = "exact3", episodes: DataFrame | None = None
+) -> DataFrame:
+    """The person table of one or more comparisons (lazy), with ``comparison``.
+
+    ``episodes`` may be an already written flagged episode extract."""
     return link_person_dataset(
         study_population(spark, data_dir, comps),
-        flagged_episodes(spark, data_dir),
+        episodes if episodes is not None else flagged_episodes(spark, data_dir),
         read_table(spark, data_dir, CANCER_CODES),
         match,
         keep=PERSON_EXTRA,
     )
 
 
-def analysis_persons(spark: SparkSession, data_dir: str, comps=None) -> DataFrame:
+def analysis_persons(spark: SparkSession, data_dir: str, comps=None, episodes: DataFrame | None = None) -> DataFrame:
     """Person table with ``cohort``, running variables and the printed ``analysis`` label."""
     cs = _comparisons(comps)
-    return with_cohort_and_running_variables(persons(spark, data_dir, cs), cs).withColumn(
+    return with_cohort_and_running_variables(persons(spark, data_dir, cs, episodes=episodes), cs).withColumn(
         "analysis", analysis_label(cs)
     )
 
 
+def select_persons(spark: SparkSession, data_dir: str, comps=None, persons: DataFrame | None = None) -> DataFrame:
+    """Analysis persons of the comparisons: built from the tables, or taken from an
+    already built (both-comparison) frame so that a run builds persons once."""
+    if persons is None:
+        return analysis_persons(spark, data_dir, comps)
+    return persons.where(F.col("comparison").isin([c.name for c in _comparisons(comps)]))
+
+
 def analysis_label(comps) -> "F.Column":
     """Printed analysis label of the row's ``comparison``."""
     label = None

@@ -44,10 +44,10 @@ def cells(
     Each cell gets the cohort band of its persons' birth dates (one band per
     month or quarter, as bands start on the first of a month) and the uptake
     fraction of that cohort under each definition (``uptake_1``..``uptake_3``).
-    Null intervals are dropped.
+    Null intervals are dropped. ``persons`` may carry already built analysis
+    persons (any comparisons; this comparison's rows are used).
     """
-    p = persons if persons is not None else common.analysis_persons(spark, data_dir, comparison)
-    p = p.where(F.col(interval).isNotNull())
+    p = common.select_persons(spark, data_dir, comparison, persons).where(F.col(interval).isNotNull())
     keys = [*segments, interval]
     rates = rates_by(p, keys)
     link = p.groupBy(*keys).agg(F.min("cohort").alias("cohort"))
@@ -85,18 +85,20 @@ def _regressors(cutoff: int, two_slopes: bool = False) -> list[tuple[str, Column
 
 
 def linear_fits(
-    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF, two_slopes: bool = False
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF,
+    two_slopes: bool = False, persons: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    long = long_cells(cells(spark, data_dir, comparison), LINEAR_OUTCOMES, MONTH)
+    long = long_cells(cells(spark, data_dir, comparison, persons=persons), LINEAR_OUTCOMES, MONTH)
     regs = _regressors(cutoff, two_slopes)
     return long, ols(long, ["outcome"], F.col("y"), regs)
 
 
 def linear_discontinuity_outcomes(
-    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF, name: str | None = None
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF,
+    name: str | None = None, persons: DataFrame | None = None,
 ) -> DataFrame:
     """Common-slope least-squares discontinuity per outcome; one CSV per outcome is written."""
-    _, fits = linear_fits(spark, data_dir, comparison, cutoff)
+    _, fits = linear_fits(spark, data_dir, comparison, cutoff, persons=persons)
     table = coefficient_table(fits, ["outcome"], COMMON_SLOPE_TERMS)
     written = datasets.replace_dataset(table, output_path(spark, name or f"linear_discontinuity_{comparison}"))
     written.write.mode("overwrite").partitionBy("outcome").option("header", True).csv(
@@ -313,10 +315,10 @@ def rd_estimates(
 
 def fuzzy_rd_outcomes(
     spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
-    cutoff: int = DEFAULT_CUTOFF, name: str | None = None,
+    cutoff: int = DEFAULT_CUTOFF, name: str | None = None, persons: DataFrame | None = None,
 ) -> DataFrame:
     """Fuzzy, sharp and effectiveness estimates at month 36 per outcome; written as CSV."""
-    long = _with_grid(long_cells(cells(spark, data_dir, comparison), RD_OUTCOMES, MONTH), [cutoff])
+    long = _with_grid(long_cells(cells(spark, data_dir, comparison, persons=persons), RD_OUTCOMES, MONTH), [cutoff])
     est = rd_estimates(long, ["outcome"]).select("outcome", "statistic", "value")
     written = datasets.replace_dataset(est, output_path(spark, name or f"fuzzy_rd_{comparison}"))
     datasets.write_csv(written, output_path(spark, (name or f"fuzzy_rd_{comparison}") + "_csv"))
@@ -335,10 +337,10 @@ SENSITIVITY_OUTCOMES = ("dysplasia_diagnosis_rate", "cancer_diagnosis_rate")
 def cutoff_sensitivity(
     spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
     cutoffs: Sequence[int] = SENSITIVITY_CUTOFFS, outcomes: Sequence[str] = SENSITIVITY_OUTCOMES,
-    name: str | None = None,
+    name: str | None = None, persons: DataFrame | None = None,
 ) -> DataFrame:
     """Fuzzy fit repeated over cut-offs 34-38; written as CSV."""
-    long = _with_grid(long_cells(cells(spark, data_dir, comparison), outcomes, MONTH), cutoffs)
+    long = _with_grid(long_cells(cells(spark, data_dir, comparison, persons=persons), outcomes, MONTH), cutoffs)
     fit = rd_fit_mse(long, ["outcome"], True)
     est = _statistics(fit, ["outcome", "cutoff"], FUZZY_STATS).select(
         "outcome", F.col("cutoff").cast("int").alias("cutoff"), "statistic", "value"

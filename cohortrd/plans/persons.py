@@ -106,9 +106,15 @@ def person_dataset(
     comparison: str = DEFAULT_COMPARISON,
     name: str | None = None,
     match: str = "exact3",
+    persons: DataFrame | None = None,
 ) -> DataFrame:
-    """Build the person table of one comparison and save it under ``name`` (replaced whole)."""
-    df = common.persons(spark, data_dir, comparison, match).select(*PERSON_TABLE_COLUMNS)
+    """Build the person table of one comparison and save it under ``name`` (replaced whole).
+
+    ``persons`` may carry already built analysis persons (exact-three matching)."""
+    if persons is None:
+        df = common.persons(spark, data_dir, comparison, match).select(*PERSON_TABLE_COLUMNS)
+    else:
+        df = common.select_persons(spark, data_dir, comparison, persons).select(*PERSON_TABLE_COLUMNS)
     path = output_path(spark, name or person_table_name(comparison))
     return datasets.replace_dataset(df, path)
 
@@ -120,10 +126,11 @@ ANALYSIS_COLUMNS = [
 
 
 def analysis_person_table(
-    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None,
+    persons: DataFrame | None = None,
 ) -> DataFrame:
     """Study persons with cohort band and running variables, saved under ``name``."""
-    df = common.analysis_persons(spark, data_dir, comparison).select(*ANALYSIS_COLUMNS)
+    df = common.select_persons(spark, data_dir, comparison, persons).select(*ANALYSIS_COLUMNS)
     path = output_path(spark, name or datasets.suffixed(f"analysis_persons_{comparison}"))
     return datasets.replace_dataset(df, path)
 

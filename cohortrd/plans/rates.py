@@ -27,10 +27,11 @@ ACADEMIC_YEAR = "dob_academic_year_hpv"
 
 
 def interval_rates(
-    spark: SparkSession, data_dir: str, interval: str, comparison: str = DEFAULT_COMPARISON, digits: int | None = None
+    spark: SparkSession, data_dir: str, interval: str, comparison: str = DEFAULT_COMPARISON, digits: int | None = None,
+    persons: DataFrame | None = None,
 ) -> DataFrame:
     """Population, event totals and rates per birth interval of one comparison."""
-    return rates_by(common.analysis_persons(spark, data_dir, comparison), [interval], digits=digits)
+    return rates_by(common.select_persons(spark, data_dir, comparison, persons), [interval], digits=digits)
 
 
 def _save_rates(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -40,18 +41,20 @@ def _save_rates(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def monthly_outcome_rates(
-    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None,
+    persons: DataFrame | None = None,
 ) -> DataFrame:
     """Rates per birth month (rounded half to even), saved as a table and a headed CSV."""
-    df = interval_rates(spark, data_dir, MONTH, comparison, digits=2)
+    df = interval_rates(spark, data_dir, MONTH, comparison, digits=2, persons=persons)
     return _save_rates(spark, df, name or f"rates_month_{comparison}")
 
 
 def quarterly_outcome_rates(
-    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, name: str | None = None,
+    persons: DataFrame | None = None,
 ) -> DataFrame:
     """Rates per birth quarter (rounded half to even), saved as a table and a headed CSV."""
-    df = interval_rates(spark, data_dir, QUARTER, comparison, digits=2)
+    df = interval_rates(spark, data_dir, QUARTER, comparison, digits=2, persons=persons)
     return _save_rates(spark, df, name or f"rates_quarter_{comparison}")
 
 

@@ -114,3 +114,13 @@ def test_birth_date_quarantine_reasons(spark, edge_dir):
     got = {r["final_nhs_number"]: r["reason"] for r in persons.birth_date_quarantine(spark, edge_dir).collect()}
     assert got["0000000004"] == "unparseable" and got["0000000005"] == "unparseable"
     assert "0000000001" not in got
+
+
+def test_join_path_flags_equal_inline_flags(spark, data_dir, monkeypatch):
+    from cohortrd.operators import flags as flag_ops
+    from cohortrd.plans import common
+
+    inline = common.flagged_episodes(spark, data_dir)
+    monkeypatch.setattr(flag_ops, "MAX_INLINE_CODES", 0)
+    joined = common.flagged_episodes(spark, data_dir)
+    assert joined.exceptAll(inline).count() == 0 and inline.exceptAll(joined).count() == 0

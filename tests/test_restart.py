@@ -35,3 +35,20 @@ def test_monthly_count_stream_totals(spark, data_dir):
     counts = streaming.streaming_monthly_episode_counts(spark, data_dir, name="stream_counts_check")
     total = counts.agg(F.sum("episodes")).first()[0]
     assert total == extract.episode_extract_frame(spark, data_dir).count()
+
+
+def test_study_run_rerun_skips_finished_outputs(spark, data_dir):
+    import datetime as dt
+
+    from cohortrd.plans.run import StudyRunConfig, study_run
+
+    cfg = StudyRunConfig(run_date=dt.date(2024, 1, 1), folder="study_check")
+    first = {r["output"]: r["rows"] for r in study_run(spark, data_dir, cfg).collect()}
+    assert len(first) == 15 and first["person_dataset:non_cohort_vs_catch_up"] > 0
+    again = {r["output"]: r["rows"] for r in study_run(spark, data_dir, cfg).collect()}
+    assert again == first
+    standalone = persons.person_dataset(spark, data_dir, name="person_check")
+    from cohortrd.session import output_path
+
+    in_run = spark.read.parquet(output_path(spark, cfg.prefix + persons.person_table_name("non_cohort_vs_catch_up", cfg.run_date)))
+    assert in_run.exceptAll(standalone).count() == 0 and standalone.exceptAll(in_run).count() == 0
