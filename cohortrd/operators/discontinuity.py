@@ -45,57 +45,27 @@ def nn_residuals(
     Neighbours are the other cells on the same side of the cut-off (within
     ``pool`` distance of the cut-off when given; cells outside the pool get
     null). With one cell per ``x`` the ``matches`` nearest cells on each
-    side of a cell lie within ``matches`` rows of it, so a frame of
-    ``±matches`` rows holds every candidate, ties at the last distance included.
+    side of a cell lie within ``matches`` rows of it, and the cells of the
+    pool are contiguous in ``x`` on each side, so a frame of ``±matches``
+    rows holds every candidate, ties at the last distance included.
     """
-    part = [*keys, "_side"]
-    d = cells if pool is None else cells.where(F.abs(F.col("_u")) <= pool)
-    w = Window.partitionBy(*part).orderBy("_x").rowsBetween(-matches, matches)
-    near = F.collect_list(F.struct(F.col("_x").alias("x"), *[F.col(v).alias(v) for v in values])).over(w)
-    d = d.withColumn("_near", near)
-    others = F.filter("_near", lambda e: e["x"] != F.col("_x"))
-    d = d.withColumn("_others", others)
+    in_pool = F.lit(True) if pool is None else F.coalesce(F.abs(F.col("_u")) <= pool, F.lit(False))
+    w = Window.partitionBy(*keys, "_side").orderBy("_x").rowsBetween(-matches, matches)
+    d = cells.withColumn("_in_pool", in_pool)
+    near = F.collect_list(
+        F.struct(F.col("_x").alias("x"), F.col("_in_pool").alias("p"), *[F.col(v).alias(v) for v in values])
+    ).over(w)
+    d = d.withColumn("_others", F.filter(near, lambda e: (e["x"] != F.col("_x")) & e["p"]))
     dists = F.array_sort(F.transform("_others", lambda e: F.abs(e["x"] - F.col("_x"))))
-    kth = F.element_at(dists, F.least(F.lit(matches), F.size(dists)))
-    d = d.withColumn("_kth", kth).withColumn(
-        "_chosen", F.filter("_others", lambda e: F.abs(e["x"] - F.col("_x")) <= F.col("_kth"))
-    )
+    d = d.withColumn("_kth", F.element_at(dists, F.least(F.lit(matches), F.size(dists))))
+    d = d.withColumn("_chosen", F.filter("_others", lambda e: F.abs(e["x"] - F.col("_x")) <= F.col("_kth")))
     j = F.size("_chosen").cast("double")
-    out = d
     for v in values:
         mean = F.try_divide(F.aggregate("_chosen", F.lit(0.0), lambda acc, e: acc + e[v].cast("double")), j)
-        out = out.withColumn("_nn_" + v, F.when(j > 0, F.sqrt(F.try_divide(j, j + 1)) * (F.col(v) - mean)))
-    out = out.drop("_near", "_others", "_kth", "_chosen")
-    if pool is not None:
-        rest = cells.where(~(F.abs(F.col("_u")) <= pool) | pool.isNull())
-        for v in values:
-            rest = rest.withColumn("_nn_" + v, F.lit(None).cast("double"))
-        out = out.unionByName(rest)
-    return out
-
-
-def _side_sums(d: DataFrame, keys: Sequence[str], vals: Sequence[str]) -> DataFrame:
-    w, u = F.col("_w"), F.col("_u")
-    aggs = [
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("_x").alias("_nx"),
-        F.sum(w).alias("_S0"),
-        F.sum(w * u).alias("_S1"),
-        F.sum(w * u * u).alias("_S2"),
-    ]
-    for v in vals:
-        aggs += [F.sum(w * F.col(v)).alias(f"_T0{v}"), F.sum(w * u * F.col(v)).alias(f"_T1{v}")]
-    s = d.groupBy(*keys, "_side").agg(*aggs).withColumn(
-        "_D", F.col("_S0") * F.col("_S2") - F.col("_S1") * F.col("_S1")
-    )
-    for v in vals:
-        s = s.withColumns(
-            {
-                f"_a{v}": F.try_divide(F.col("_S2") * F.col(f"_T0{v}") - F.col("_S1") * F.col(f"_T1{v}"), F.col("_D")),
-                f"_b{v}": F.try_divide(F.col("_S0") * F.col(f"_T1{v}") - F.col("_S1") * F.col(f"_T0{v}"), F.col("_D")),
-            }
+        d = d.withColumn(
+            "_nn_" + v, F.when(F.col("_in_pool") & (j > 0), F.sqrt(F.try_divide(j, j + 1)) * (F.col(v) - mean))
         )
-    return s
+    return d.drop("_in_pool", "_others", "_kth", "_chosen")
 
 
 def local_linear_rd(
@@ -119,6 +89,10 @@ def local_linear_rd(
     estimate, se, ci_lower, ci_upper, p_value, n_left, n_right, jump_y,
     jump_t (null for sharp). Statistics are null when a side has fewer than
     two distinct ``x`` within ``h`` or the uptake jump is 0.
+
+    The cells are hash-partitioned once by the fit keys; every later step
+    (neighbour window, per-side sums, jumps, sandwich, final roll-up) runs on
+    that partitioning without another exchange.
     """
     keys = list(keys)
     for k in (cutoff, h):
@@ -131,55 +105,70 @@ def local_linear_rd(
         F.col(y).cast("double").alias("_y"),
         F.col(w).cast("double").alias("_w"),
         *([F.col(t).cast("double").alias("_t")] if t else []),
-    ).withColumns(
-        {
-            "_u": F.col("_x") - F.col(cutoff),
-            "_side": (F.col("_x") >= F.col(cutoff)).cast("int"),
-        }
+        *([F.col(nn_pool).cast("double").alias("_pool")] if nn_pool else []),
     ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_w").isNotNull())
     if t:
         d = d.where(F.col("_t").isNotNull())
+    d = d.withColumns(
+        {"_u": F.col("_x") - F.col(cutoff), "_side": (F.col("_x") >= F.col(cutoff)).cast("int")}
+    ).repartition(*keys)
     if variance == "nn":
-        d = nn_residuals(d, keys, vals, F.col(nn_pool) if nn_pool else None)
+        d = nn_residuals(d, keys, vals, F.col("_pool") if nn_pool else None)
     elif variance != "hc0":
         raise ValueError("variance must be 'hc0' or 'nn'")
     inside = d.where(F.abs(F.col("_u")) <= F.col(h))
 
-    sides = _side_sums(inside, keys, vals)
-    per_key = sides.groupBy(*keys).agg(
-        *[
-            F.max(F.when(F.col("_side") == s, F.col(c))).alias(f"{c}_{s}")
-            for s in (0, 1)
+    side = Window.partitionBy(*keys, "_side")
+    fit = Window.partitionBy(*keys)
+    wt, u = F.col("_w"), F.col("_u")
+    s = inside.withColumns(
+        {
+            "_n": F.count(F.lit(1)).over(side),
+            "_nx": F.size(F.collect_set("_x").over(side)),
+            "_S0": F.sum(wt).over(side),
+            "_S1": F.sum(wt * u).over(side),
+            "_S2": F.sum(wt * u * u).over(side),
+            **{f"_T0{v}": F.sum(wt * F.col(v)).over(side) for v in vals},
+            **{f"_T1{v}": F.sum(wt * u * F.col(v)).over(side) for v in vals},
+        }
+    ).withColumn("_D", F.col("_S0") * F.col("_S2") - F.col("_S1") * F.col("_S1"))
+    for v in vals:
+        s = s.withColumns(
+            {
+                f"_a{v}": F.try_divide(F.col("_S2") * F.col(f"_T0{v}") - F.col("_S1") * F.col(f"_T1{v}"), F.col("_D")),
+                f"_b{v}": F.try_divide(F.col("_S0") * F.col(f"_T1{v}") - F.col("_S1") * F.col(f"_T0{v}"), F.col("_D")),
+            }
+        )
+    # Right-minus-left jumps, visible on every cell of the fit.
+    s = s.withColumns(
+        {
+            f"_{c}_{k}": F.max(F.when(F.col("_side") == k, F.col(c))).over(fit)
+            for k in (0, 1)
             for c in ["_n", "_nx"] + [f"_a{v}" for v in vals]
-        ]
+        }
     )
-    jt = (F.col("_a_t_1") - F.col("_a_t_0")) if t else F.lit(None).cast("double")
-    per_key = per_key.withColumns(
+    s = s.withColumns(
         {
-            "jump_y": F.col("_a_y_1") - F.col("_a_y_0"),
-            "jump_t": jt,
-            "_ok": (F.coalesce(F.col("_nx_0"), F.lit(0)) >= 2) & (F.coalesce(F.col("_nx_1"), F.lit(0)) >= 2),
+            "jump_y": F.col("__a_y_1") - F.col("__a_y_0"),
+            "jump_t": (F.col("__a_t_1") - F.col("__a_t_0")) if t else F.lit(None).cast("double"),
         }
     )
-
-    # Residuals of each cell inside the bandwidth, combined for the estimator.
-    coef = sides.select(*keys, "_side", "_S0", "_S1", "_S2", "_D", *[f"_a{v}" for v in vals], *[f"_b{v}" for v in vals])
-    r = inside.join(coef, [*keys, "_side"]).join(per_key.select(*keys, "jump_y", "jump_t"), keys)
     if variance == "hc0":
-        res = {v: F.col(v) - F.col(f"_a{v}") - F.col(f"_b{v}") * F.col("_u") for v in vals}
+        res = {v: F.col(v) - F.col(f"_a{v}") - F.col(f"_b{v}") * u for v in vals}
     else:
         res = {v: F.col("_nn_" + v) for v in vals}
     if t:
-        e = F.try_divide(res["_y"], F.col("jump_t")) - F.try_divide(F.col("jump_y") * res["_t"], F.col("jump_t") * F.col("jump_t"))
+        e = F.try_divide(res["_y"], F.col("jump_t")) - F.try_divide(
+            F.col("jump_y") * res["_t"], F.col("jump_t") * F.col("jump_t")
+        )
     else:
         e = res["_y"]
-    r = r.withColumn("_e2w2", e * e * F.col("_w") * F.col("_w"))
-    meat = r.groupBy(*keys, "_side").agg(
-        F.first("_S0").alias("_S0"), F.first("_S1").alias("_S1"), F.first("_S2").alias("_S2"),
-        F.first("_D").alias("_D"),
-        F.sum("_e2w2").alias("_M00"),
-        F.sum(F.col("_e2w2") * F.col("_u")).alias("_M01"),
-        F.sum(F.col("_e2w2") * F.col("_u") * F.col("_u")).alias("_M11"),
+    s = s.withColumn("_e2w2", e * e * wt * wt).withColumns(
+        {
+            "_M00": F.sum("_e2w2").over(side),
+            "_M01": F.sum(F.col("_e2w2") * u).over(side),
+            "_M11": F.sum(F.col("_e2w2") * u * u).over(side),
+        }
     ).withColumn(
         "_V",
         F.try_divide(
@@ -189,29 +178,36 @@ def local_linear_rd(
             F.col("_D") * F.col("_D"),
         ),
     )
-    var = meat.groupBy(*keys).agg(F.sum("_V").alias("_var"), F.count(F.lit(1)).alias("_nsides"))
-
-    out = per_key.join(var, keys, "left")
-    ok = F.col("_ok") & (F.col("_nsides") == 2)
+    # One row per fit: each side's variance counted once (it repeats on the side's cells).
+    out = s.groupBy(*keys).agg(
+        F.first("jump_y").alias("jump_y"),
+        F.first("jump_t").alias("jump_t"),
+        F.first("__n_0").alias("_n_0"),
+        F.first("__n_1").alias("_n_1"),
+        F.first("__nx_0").alias("_nx_0"),
+        F.first("__nx_1").alias("_nx_1"),
+        F.sum(F.col("_V") / F.col("_n")).alias("_var"),
+        F.count_distinct("_side").alias("_nsides"),
+    )
+    ok = (
+        (F.coalesce(F.col("_nx_0"), F.lit(0)) >= 2)
+        & (F.coalesce(F.col("_nx_1"), F.lit(0)) >= 2)
+        & (F.col("_nsides") == 2)
+    )
     if t:
         ok = ok & (F.col("jump_t") != 0)
         est = F.try_divide(F.col("jump_y"), F.col("jump_t"))
     else:
         est = F.col("jump_y")
-    out = out.withColumns(
-        {
-            "estimate": F.when(ok, est),
-            "se": F.when(ok, F.sqrt("_var")),
-        }
-    ).withColumns(
+    out = out.withColumns({"estimate": F.when(ok, est), "se": F.when(ok, F.sqrt("_var"))}).withColumns(
         {
             "ci_lower": F.col("estimate") - F.lit(Z_975) * F.col("se"),
             "ci_upper": F.col("estimate") + F.lit(Z_975) * F.col("se"),
             "_z": F.try_divide(F.col("estimate"), F.col("se")),
             "n_left": F.coalesce(F.col("_n_0"), F.lit(0)).cast("long"),
             "n_right": F.coalesce(F.col("_n_1"), F.lit(0)).cast("long"),
-            "jump_y": F.when(F.col("_ok"), F.col("jump_y")),
-            "jump_t": F.when(F.col("_ok"), F.col("jump_t")),
         }
     ).withColumn("p_value", normal_p_value(F.col("_z")))
+    nx_ok = (F.coalesce(F.col("_nx_0"), F.lit(0)) >= 2) & (F.coalesce(F.col("_nx_1"), F.lit(0)) >= 2)
+    out = out.withColumns({"jump_y": F.when(nx_ok, F.col("jump_y")), "jump_t": F.when(nx_ok, F.col("jump_t"))})
     return out.select(*keys, "estimate", "se", "ci_lower", "ci_upper", "p_value", "n_left", "n_right", "jump_y", "jump_t")

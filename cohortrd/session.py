@@ -59,7 +59,13 @@ def materialise(df: DataFrame) -> DataFrame:
     as the cells of a family of fits, so they are computed once.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: the checkpoint write then reads the cached rows instead
+    # of running the upstream plan a second time.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

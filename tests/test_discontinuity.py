@@ -172,3 +172,21 @@ def test_bandwidth_and_robust_fit_are_consistent(spark):
     fit = local_linear_rd(cells, ["outcome"], variance="nn", nn_pool="pool").first()
     assert fit["estimate"] == pytest.approx(rb["estimate"], rel=1e-9)
     assert fit["se"] == pytest.approx(rb["se"], rel=1e-9)
+
+
+def test_spark_fits_agree_with_the_numpy_fit_on_study_cells(spark, data_dir):
+    from cohortrd.plans import discontinuity as rd
+
+    spark_est = {(r["outcome"], r["statistic"]): r["value"] for r in rd.fuzzy_rd_outcomes(spark, data_dir).collect()}
+    numpy_est = {(r["outcome"], r["design"]): r for r in rd.rd_bias_corrected_intervals(spark, data_dir).collect()}
+    checked = 0
+    for outcome in ("dysplasia_diagnosis_rate", "cancer_diagnosis_rate", "any_othernoncan_mortality_rate"):
+        fuzzy, sharp = numpy_est[(outcome, "fuzzy")], numpy_est[(outcome, "sharp")]
+        if fuzzy["estimate"] is not None:
+            assert spark_est[(outcome, "coef")] == pytest.approx(fuzzy["estimate"], rel=1e-7, abs=1e-9)
+            assert spark_est[(outcome, "se")] == pytest.approx(fuzzy["se"], rel=1e-7, abs=1e-9)
+            checked += 1
+        if sharp["estimate"] is not None:
+            assert spark_est[(outcome, "sharp_disc")] == pytest.approx(sharp["estimate"], rel=1e-7, abs=1e-9)
+            checked += 1
+    assert checked >= 3
