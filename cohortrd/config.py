@@ -133,14 +133,6 @@ FLAG_COLUMNS = {
     "MATERNAL_CARE_ABNORMALITIES_OF_CERVIX": "maternal_cervix_flag",
 }
 
-# Condition label used in per-condition reports, by flag column.
-CONDITIONS = {
-    "cervical_cancer_flag": "cervical_cancer",
-    "cervical_dysplasia_flag": "cervical_dysplasia",
-    "anal_cancer_flag": "anal_cancer",
-    "maternal_cervix_flag": "maternal_cervix",
-}
-
 # Financial years covered by the episode extract (2009 = April 2009 to March 2010).
 EXTRACT_YEARS = tuple(range(2009, 2024))
 

@@ -15,11 +15,6 @@ def normalise(col: Column | str) -> Column:
     return F.upper(F.trim(c))
 
 
-def code4(col: Column | str) -> Column:
-    """First four characters of the normalised code (null stays null)."""
-    return F.substring(normalise(col), 1, 4)
-
-
 def stem3(col: Column | str) -> Column:
     """First three characters of the normalised code (null stays null)."""
     return F.substring(normalise(col), 1, 3)

@@ -27,11 +27,6 @@ def age_in_years(end: Column | str, start: Column | str) -> Column:
     return F.datediff(e, s).cast("double") / F.lit(DAYS_PER_YEAR)
 
 
-def in_window(value: Column, lo: float, hi: float) -> Column:
-    """0/1 flag for ``lo <= value < hi``; null values give 0."""
-    return F.when((value >= F.lit(lo)) & (value < F.lit(hi)), 1).otherwise(0)
-
-
 def month_index(year: Column | str, month: Column | str, base_year: int) -> Column:
     """Months since September of ``base_year`` (September = 0); null parts give null."""
     y = F.col(year) if isinstance(year, str) else year

@@ -42,6 +42,3 @@ def rates_by(
 def rate_columns(outcomes: Sequence[tuple[str, str, str]] = OUTCOMES) -> list[str]:
     return [r for _, _, r in outcomes]
 
-
-def total_columns(outcomes: Sequence[tuple[str, str, str]] = OUTCOMES) -> list[str]:
-    return [t for _, t, _ in outcomes]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CUTOFF, DEFAULT_UPTAKE_DEFINITION, LINEAR_OUTCOMES, OUTCOMES, RATE_SCALE, RD_OUTCOMES
+from ..config import DEFAULT_CUTOFF, DEFAULT_UPTAKE_DEFINITION, LINEAR_OUTCOMES, RATE_SCALE, RD_OUTCOMES
 from ..functions.numeric import effectiveness, log_odds_of_rate
 from ..operators.bandwidth import mse_bandwidths, robust_fits
 from ..operators.discontinuity import local_linear_rd

@@ -124,3 +124,18 @@ def test_join_path_flags_equal_inline_flags(spark, data_dir, monkeypatch):
     monkeypatch.setattr(flag_ops, "MAX_INLINE_CODES", 0)
     joined = common.flagged_episodes(spark, data_dir)
     assert joined.exceptAll(inline).count() == 0 and inline.exceptAll(joined).count() == 0
+
+
+def test_lookup_csv_with_bom_crlf_and_no_final_newline(spark):
+    from cohortrd.sources.lookups import validated_code_list
+    from cohortrd.sources.tables import CODE_LIST_SCHEMA, read_lookup_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "codes.csv")
+    # A made-up code list: byte order mark, CRLF line ends, a repeated line,
+    # a malformed code, and no newline after the last line.
+    text = "﻿Name,Code\r\nCERVICAL_CANCER,C530\r\nCERVICAL_CANCER, c530 \r\nANAL_CANCER,C2\r\nCERVICAL_DYSPLASIA,N871"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    got = sorted(tuple(r) for r in validated_code_list(read_lookup_csv(spark, path, CODE_LIST_SCHEMA)).collect())
+    assert got == [("CERVICAL_CANCER", "C530"), ("CERVICAL_DYSPLASIA", "N871")]
