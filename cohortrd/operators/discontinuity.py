@@ -109,17 +109,24 @@ def local_linear_rd(
     ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_w").isNotNull())
     if t:
         d = d.where(F.col("_t").isNotNull())
+    # One string key per fit: partitioning on it once serves every window and
+    # the final roll-up (floating-point keys would be re-normalised and
+    # re-shuffled by each operator).
     d = d.withColumns(
-        {"_u": F.col("_x") - F.col(cutoff), "_side": (F.col("_x") >= F.col(cutoff)).cast("int")}
-    ).repartition(*keys)
+        {
+            "_u": F.col("_x") - F.col(cutoff),
+            "_side": (F.col("_x") >= F.col(cutoff)).cast("int"),
+            "_fit": F.to_json(F.struct(*keys)),
+        }
+    ).repartition("_fit")
     if variance == "nn":
-        d = nn_residuals(d, keys, vals, F.col("_pool") if nn_pool else None)
+        d = nn_residuals(d, ["_fit"], vals, F.col("_pool") if nn_pool else None)
     elif variance != "hc0":
         raise ValueError("variance must be 'hc0' or 'nn'")
     inside = d.where(F.abs(F.col("_u")) <= F.col(h))
 
-    side = Window.partitionBy(*keys, "_side")
-    fit = Window.partitionBy(*keys)
+    side = Window.partitionBy("_fit", "_side")
+    fit = Window.partitionBy("_fit")
     wt, u = F.col("_w"), F.col("_u")
     s = inside.withColumns(
         {
@@ -179,7 +186,7 @@ def local_linear_rd(
         ),
     )
     # One row per fit: each side's variance counted once (it repeats on the side's cells).
-    out = s.groupBy(*keys).agg(
+    out = s.groupBy("_fit", *keys).agg(
         F.first("jump_y").alias("jump_y"),
         F.first("jump_t").alias("jump_t"),
         F.first("__n_0").alias("_n_0"),
@@ -187,8 +194,7 @@ def local_linear_rd(
         F.first("__nx_0").alias("_nx_0"),
         F.first("__nx_1").alias("_nx_1"),
         F.sum(F.col("_V") / F.col("_n")).alias("_var"),
-        F.count_distinct("_side").alias("_nsides"),
-    )
+    ).withColumn("_nsides", F.col("_n_0").isNotNull().cast("int") + F.col("_n_1").isNotNull().cast("int"))
     ok = (
         (F.coalesce(F.col("_nx_0"), F.lit(0)) >= 2)
         & (F.coalesce(F.col("_nx_1"), F.lit(0)) >= 2)
