@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CUTOFF, DEFAULT_UPTAKE_DEFINITION, LINEAR_OUTCOMES, RATE_SCALE, RD_OUTCOMES
 from ..functions.numeric import effectiveness, log_odds_of_rate
+from ..functions.stats import t_critical, t_p_value
 from ..operators.bandwidth import mse_bandwidths, robust_fits
 from ..operators.discontinuity import local_linear_rd
 from ..operators.rates import rates_by
-from ..operators.regression import coefficient_table, fitted_with_band, ols
+from ..operators.regression import coefficient_table, fitted_with_band, ols, ols_from_cells
 from ..session import materialise, output_path
 from ..sinks import datasets
 from ..sources.lookups import uptake_long
@@ -124,20 +125,69 @@ def fitted_discontinuity_band(
     return banded.select("outcome", F.col("x").alias(MONTH), F.col("y").alias("rate"), "fit", "lwr", "upr")
 
 
+# Person flags behind the four linear outcomes, in the same order.
+PERSON_FLAGS = ["cerv_dysp", "cerv_can", "cerv_canc_death", "any_other_noncanc_death"]
+
+
 def person_level_linear_discontinuity(
     spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Common-slope fit on person rows (outcome = 100000 × flag)."""
     p = common.analysis_persons(spark, data_dir, comparison).where(F.col(MONTH).isNotNull())
-    flags = ["cerv_dysp", "cerv_can", "cerv_canc_death", "any_other_noncanc_death"]
     long = p.select(
         F.col(MONTH).alias("x"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("outcome"), (F.col(f) * RATE_SCALE).cast("double").alias("y")) for f in flags])).alias("o"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("outcome"), (F.col(f) * RATE_SCALE).cast("double").alias("y")) for f in PERSON_FLAGS])).alias("o"),
     ).select("o.outcome", "x", "o.y")
     fits = ols(long, ["outcome"], F.col("y"), _regressors(cutoff))
     return coefficient_table(fits, ["outcome"], COMMON_SLOPE_TERMS).select("outcome", "term", "estimate", "std_error")
 
 
+def person_level_hc_discontinuity(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF,
+    level: float = 0.95,
+) -> DataFrame:
+    """Common-slope fit on person rows with heteroskedasticity-robust (HC1) errors.
+
+    The outcome is a 0/1 flag times 100,000, so its variance differs between
+    months with different rates; the classical errors assume it does not.
+    Persons reduce to (outcome, birth month) cells holding the count,
+    ``sum(y)`` and ``sum(y^2)``, from which the person-level coefficients,
+    classical errors and HC1 sandwich are exact. One row per (outcome, term).
+    """
+    p = common.analysis_persons(spark, data_dir, comparison).where(F.col(MONTH).isNotNull())
+    long = p.select(
+        F.col(MONTH).alias("x"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("outcome"), (F.col(f) * RATE_SCALE).cast("double").alias("y")) for f in PERSON_FLAGS])).alias("o"),
+    ).select("o.outcome", "x", "o.y")
+    person_cells = materialise(
+        long.groupBy("outcome", "x").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("sum_y"), F.sum(F.col("y") * F.col("y")).alias("sum_y2")
+        )
+    )
+    fits = ols_from_cells(person_cells, ["outcome"], _regressors(cutoff))
+    k = len(COMMON_SLOPE_TERMS)
+    rows = fits.select(
+        "outcome", "dof",
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(t).alias("term"),
+                F.element_at("beta", i + 1).alias("estimate"),
+                F.sqrt(F.element_at("vcov", i * k + i + 1)).alias("std_error"),
+                F.sqrt(F.element_at("vcov_hc1", i * k + i + 1)).alias("hc1_std_error"),
+            )
+            for i, t in enumerate(COMMON_SLOPE_TERMS)
+        ])).alias("c"),
+    ).select("outcome", "dof", "c.*")
+    crit = t_critical(F.col("dof"), level)
+    stat = F.try_divide(F.col("estimate"), F.col("hc1_std_error"))
+    return rows.withColumn("hc1_statistic", stat).select(
+        "outcome", "term", "estimate", "std_error", "hc1_std_error", "hc1_statistic",
+        t_p_value(F.col("hc1_statistic"), F.col("dof")).alias("hc1_p_value"),
+        (F.col("estimate") - crit * F.col("hc1_std_error")).alias("hc1_conf_low"),
+        (F.col("estimate") + crit * F.col("hc1_std_error")).alias("hc1_conf_high"),
+    )
+
+
 # ---------------------------------------------------------------- local linear RD
 
 

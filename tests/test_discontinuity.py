@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortrd.operators.bandwidth import _nn_res, robust_bias_corrected, select_bandwidth
 from cohortrd.operators.discontinuity import local_linear_rd
-from cohortrd.operators.regression import coefficient_table, ols
+from cohortrd.operators.regression import coefficient_table, ols, ols_from_cells
 from cohortrd.functions.stats import t_quantile, t_two_sided_p
 
 
@@ -190,3 +190,58 @@ def test_spark_fits_agree_with_the_numpy_fit_on_study_cells(spark, data_dir):
             assert spark_est[(outcome, "sharp_disc")] == pytest.approx(sharp["estimate"], rel=1e-7, abs=1e-9)
             checked += 1
     assert checked >= 3
+
+
+def _hc1_numpy(X, y):
+    inv = np.linalg.inv(X.T @ X)
+    beta = inv @ X.T @ y
+    e = y - X @ beta
+    n, p = X.shape
+    classical = (e @ e / (n - p)) * inv
+    hc1 = n / (n - p) * inv @ (X.T * e**2) @ X @ inv
+    return beta, np.sqrt(np.diag(classical)), np.sqrt(np.diag(hc1))
+
+
+def test_cell_fit_with_hc1_matches_row_level_numpy(spark):
+    # Person rows with a 0/1 outcome times 100,000, rates changing by month and
+    # a jump at month 20; month 3 holds a single person and month 30 repeats
+    # one identical row many times.
+    rng = np.random.default_rng(11)
+    months = np.concatenate([rng.integers(0, 40, 3000), [3], np.full(50, 30)])
+    months = months[(months != 3) | (np.arange(len(months)) == 3000)]
+    rate = 0.05 + 0.002 * months + 0.08 * (months >= 20)
+    ys = (rng.random(len(months)) < rate).astype(float) * 100000
+    ys[-50:] = 100000.0
+    persons = spark.createDataFrame([(int(m), float(y)) for m, y in zip(months, ys)], "x int, y double")
+    person_cells = persons.groupBy(F.lit("a").alias("outcome"), "x").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sum_y"), F.sum(F.col("y") * F.col("y")).alias("sum_y2")
+    )
+    regs = [("(Intercept)", F.lit(1.0)), ("D1", (F.col("x") >= 20).cast("double")), ("centred_month", (F.col("x") - 20).cast("double"))]
+    fit = ols_from_cells(person_cells, ["outcome"], regs).first()
+    X = np.column_stack([np.ones(len(months)), (months >= 20).astype(float), months - 20.0])
+    beta, se, hc1 = _hc1_numpy(X, ys)
+    assert fit["n"] == len(months)
+    assert fit["beta"] == pytest.approx(beta.tolist(), rel=1e-9)
+    assert np.sqrt(np.diag(np.reshape(fit["vcov"], (3, 3)))) == pytest.approx(se, rel=1e-8)
+    assert np.sqrt(np.diag(np.reshape(fit["vcov_hc1"], (3, 3)))) == pytest.approx(hc1, rel=1e-8)
+
+
+def test_person_level_hc_fit_on_study_persons(spark, data_dir):
+    from cohortrd.plans import common
+    from cohortrd.plans import discontinuity as rd
+
+    hc = {(r["outcome"], r["term"]): r for r in rd.person_level_hc_discontinuity(spark, data_dir).collect()}
+    classical = {(r["outcome"], r["term"]): r for r in rd.person_level_linear_discontinuity(spark, data_dir).collect()}
+    assert set(hc) == set(classical) and len(hc) == 12
+    for key, r in classical.items():
+        assert hc[key]["estimate"] == pytest.approx(r["estimate"], rel=1e-9, abs=1e-9)
+        assert hc[key]["std_error"] == pytest.approx(r["std_error"], rel=1e-9, abs=1e-9)
+    people = common.analysis_persons(spark, data_dir, "non_cohort_vs_catch_up").where(F.col("dob_month_hpv").isNotNull())
+    pdf = people.select("dob_month_hpv", "cerv_dysp").toPandas()
+    m = pdf["dob_month_hpv"].to_numpy(dtype=float)
+    X = np.column_stack([np.ones(len(m)), (m >= 36).astype(float), m - 36.0])
+    _, _, hc1 = _hc1_numpy(X, pdf["cerv_dysp"].to_numpy(dtype=float) * 100000)
+    for i, term in enumerate(["(Intercept)", "D1", "centred_month"]):
+        row = hc[("cerv_dysp", term)]
+        assert row["hc1_std_error"] == pytest.approx(hc1[i], rel=1e-7)
+        assert row["hc1_conf_low"] < row["estimate"] < row["hc1_conf_high"]

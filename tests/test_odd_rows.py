@@ -39,3 +39,10 @@ def test_composition_shares_sum_to_100(spark, odd_dir):
 @pytest.mark.parametrize("job", ["cumulative_dysplasia_by_age", "dysplasia_rates_by_setting", "cohort_rate_differences"])
 def test_rate_jobs_run_on_odd_rows(spark, odd_dir, job):
     assert getattr(rates, job)(spark, odd_dir).count() > 0
+
+
+def test_person_level_fits_run_on_odd_rows(spark, odd_dir):
+    from cohortrd.plans import discontinuity
+
+    hc = discontinuity.person_level_hc_discontinuity(spark, odd_dir).collect()
+    assert len(hc) == 12 and all(r["term"] in ("(Intercept)", "D1", "centred_month") for r in hc)
