@@ -3,8 +3,8 @@
 Join strategy. Persons and episodes are both large and keyed by the person
 id, so they meet in a shuffle join on that id. Only the columns the flags need
 cross the shuffle, episodes are narrowed to flagged rows first when only
-flags matter, and the roll-up to one row per person reuses the join's hash
-partitioning (no second shuffle). The inner join lets adaptive execution
+flags matter and pre-aggregated to one row per (id, start date), and the
+roll-up to one row per person reuses the join's hash partitioning. The inner join lets adaptive execution
 split a hot id (such as a placeholder id carried by a large share of
 episodes), and Spark's runtime Bloom filter drops episodes of ids outside the
 filtered population before they are shuffled.
@@ -51,8 +51,17 @@ def follow_up_flags(
 ) -> DataFrame:
     """Per person with at least one episode: 1 when an episode carrying the flag
     started inside the person's follow-up age window, else 0 (null start dates
-    never count). Partial aggregation collapses each person's episodes map-side."""
-    linked = episodes_of_persons(episodes, persons, ["start_date", *flags.values()])
+    never count).
+
+    Episodes are first reduced to one row per (id, start date) by a
+    partial-then-final aggregation, so an id carried by a large share of
+    episodes (a placeholder, say) reaches the join as at most one row per
+    calendar day instead of one per episode; the roll-up to persons then
+    reuses the join's partitioning."""
+    per_day = episodes.groupBy("newnhsno", "start_date").agg(
+        *[F.max((F.col(src) == 1).cast("int")).alias(src) for src in flags.values()]
+    )
+    linked = episodes_of_persons(per_day, persons, ["start_date", *flags.values()])
     return linked.groupBy(F.col("newnhsno").alias("final_nhs_number")).agg(
         *[
             F.max(F.when(F.col(src) == 1, in_follow_up(F.col("age"))).otherwise(0))
