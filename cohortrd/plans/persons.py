@@ -151,26 +151,35 @@ def episodes_with_age(spark: SparkSession, data_dir: str, comparison: str = DEFA
 
 def diagnosis_age_range(spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON) -> DataFrame:
     """Youngest and oldest age at a flagged dysplasia or cancer episode of study persons."""
+    # Flagged episodes are counted per (id, start date) before the join, so
+    # a hot id crosses the shuffle as at most one row per day.
+    per_day = (
+        common.flagged_episodes(spark, data_dir)
+        .where(F.col("start_date").isNotNull())
+        .groupBy("newnhsno", "start_date")
+        .agg(
+            F.sum((F.col("cervical_dysplasia_flag") == 1).cast("long")).alias("n_dysplasia"),
+            F.sum((F.col("cervical_cancer_flag") == 1).cast("long")).alias("n_cancer"),
+        )
+    )
     linked = episodes_of_persons(
-        common.flagged_episodes(spark, data_dir).where(F.col("start_date").isNotNull()),
-        common.study_population(spark, data_dir, comparison),
-        ["start_date", "cervical_cancer_flag", "cervical_dysplasia_flag"],
+        per_day, common.study_population(spark, data_dir, comparison), ["start_date", "n_dysplasia", "n_cancer"]
     )
     long = linked.select(
         "age",
         in_follow_up(F.col("age")).alias("in_fu"),
         F.explode(
             F.array(
-                F.struct(F.lit("cervical_dysplasia").alias("condition"), (F.col("cervical_dysplasia_flag") == 1).alias("hit")),
-                F.struct(F.lit("cervical_cancer").alias("condition"), (F.col("cervical_cancer_flag") == 1).alias("hit")),
+                F.struct(F.lit("cervical_dysplasia").alias("condition"), F.col("n_dysplasia").alias("n")),
+                F.struct(F.lit("cervical_cancer").alias("condition"), F.col("n_cancer").alias("n")),
             )
         ).alias("c"),
-    ).where("c.hit")
+    ).where(F.col("c.n") > 0)
     return long.groupBy(F.col("c.condition").alias("condition")).agg(
         F.min("age").alias("min_age"),
         F.max("age").alias("max_age"),
-        F.count(F.lit(1)).alias("episodes"),
-        F.sum("in_fu").cast("long").alias("in_window"),
+        F.sum("c.n").cast("long").alias("episodes"),
+        F.sum(F.col("c.n") * F.col("in_fu")).cast("long").alias("in_window"),
     )
 
 

@@ -130,7 +130,14 @@ def dysplasia_rates_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     population = with_cohort_and_running_variables(
         common.study_population(spark, data_dir), list(COMPARISONS)
     )
-    dysplasia = common.flagged_episodes(spark, data_dir).where(F.col("cervical_dysplasia_flag") == 1)
+    # One row per (id, start date, setting) before the join, so a hot id
+    # crosses the shuffle as a bounded number of rows.
+    dysplasia = (
+        common.flagged_episodes(spark, data_dir)
+        .where(F.col("cervical_dysplasia_flag") == 1)
+        .select("newnhsno", "start_date", "setting")
+        .distinct()
+    )
     hits = (
         episodes_of_persons(dysplasia, population, ["start_date", "setting"])
         .where(in_follow_up(F.col("age")) == 1)
@@ -241,9 +248,12 @@ def setting_utilisation_by_cohort(spark: SparkSession, data_dir: str) -> DataFra
     )
     sizes = population.groupBy("analysis", "cohort").agg(F.count(F.lit(1)).alias("cohort_persons"))
     episodes = common.flagged_episodes(spark, data_dir, settings=("APC", "OP", "AE"), extra=["fyear"])
-    linked = episodes_of_persons(episodes, population, ["setting", "fyear"], ["analysis", "cohort"])
+    # Episodes are counted per (id, setting, year) map-side first: a hot id
+    # reaches the join as at most one row per setting and year.
+    per_id = episodes.groupBy("newnhsno", "setting", "fyear").agg(F.count(F.lit(1)).alias("_n"))
+    linked = episodes_of_persons(per_id, population, ["setting", "fyear", "_n"], ["analysis", "cohort"])
     agg = linked.groupBy("analysis", "cohort", "setting", "fyear").agg(
-        F.count(F.lit(1)).alias("episodes"), F.count_distinct("newnhsno").alias("persons")
+        F.sum("_n").cast("long").alias("episodes"), F.count_distinct("newnhsno").alias("persons")
     )
     return common.join_on(agg, sizes, ["analysis", "cohort"], "left").select(
         "analysis", "cohort", "setting", "fyear", "episodes", "persons",
