@@ -346,21 +346,42 @@ def rd_estimates(
     sharp_stats: dict[str, Column | str] = SHARP_STATS,
     fuzzy_stats: dict[str, Column | str] = FUZZY_STATS,
 ) -> DataFrame:
-    """Fuzzy and sharp fits (and the log-odds effectiveness fit) in long form."""
+    """Fuzzy and sharp fits (and the log-odds effectiveness fit) in long form.
+
+    The designs are stacked under a ``_design`` key and fitted as one family:
+    a sharp fit is the fuzzy fit whose uptake is the cut-off indicator itself
+    (uptake jump exactly 1, no uptake residual, and the bandwidth selector
+    takes the sharp constants when uptake is constant on each side), so one
+    bandwidth pass and one local-linear pass serve all designs.
+    """
     keys = list(keys)
-    fuzzy = _statistics(rd_fit_mse(long, keys, True), [*keys, "cutoff"], fuzzy_stats)
-    sharp = _statistics(rd_fit_mse(long, keys, False), [*keys, "cutoff"], sharp_stats)
-    out = fuzzy.unionByName(sharp)
+    cols = long.columns
+    designs = [
+        long.withColumn("_design", F.lit("fuzzy")),
+        long.withColumn("t", (F.col("x") >= F.col("cutoff")).cast("double")).withColumn("_design", F.lit("sharp")),
+    ]
+    stats = {"fuzzy": fuzzy_stats, "sharp": sharp_stats}
     if effectiveness_fit:
         lo = long.withColumn("y", log_odds_of_rate(F.col("y"))).where(F.col("y").isNotNull())
-        ve_fit = rd_fit_mse(lo, keys, True)
+        designs.append(lo.withColumn("_design", F.lit("ve")))
         a, b = effectiveness(F.col("ci_lower")), effectiveness(F.col("ci_upper"))
-        ve = _statistics(
-            ve_fit, [*keys, "cutoff"],
-            {"ve": effectiveness(F.col("estimate")), "ve_lower": F.least(a, b), "ve_upper": F.greatest(a, b)},
-        )
-        out = out.unionByName(ve)
-    return out
+        stats["ve"] = {"ve": effectiveness(F.col("estimate")), "ve_lower": F.least(a, b), "ve_upper": F.greatest(a, b)}
+    stacked = designs[0]
+    for d in designs[1:]:
+        stacked = stacked.unionByName(d.select(*cols, "_design"))
+    fit = rd_fit_mse(stacked, ["_design", *keys], True)
+
+    def col(v):
+        return F.col(v) if isinstance(v, str) else v
+
+    def rows(design_stats: dict[str, Column | str]) -> Column:
+        return F.array(*[F.struct(F.lit(k).alias("statistic"), col(v).cast("double").alias("value")) for k, v in design_stats.items()])
+
+    chosen = None
+    for design, design_stats in stats.items():
+        cond = F.col("_design") == design
+        chosen = F.when(cond, rows(design_stats)) if chosen is None else chosen.when(cond, rows(design_stats))
+    return fit.select(*keys, "cutoff", F.explode(chosen).alias("s")).select(*keys, "cutoff", "s.statistic", "s.value")
 
 
 def fuzzy_rd_outcomes(
