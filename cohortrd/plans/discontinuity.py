@@ -427,9 +427,12 @@ def rd_mse_bandwidth(
 ) -> DataFrame:
     """MSE-optimal ``h`` and bias bandwidth ``b`` per outcome for sharp and fuzzy designs."""
     long = _with_grid(long_cells(cells(spark, data_dir, comparison), outcomes, MONTH), [cutoff])
-    sharp = mse_bandwidths(long, ["outcome"]).withColumn("design", F.lit("sharp"))
-    fuzzy = mse_bandwidths(long, ["outcome"], t="t").withColumn("design", F.lit("fuzzy"))
-    return sharp.unionByName(fuzzy).select("outcome", F.col("cutoff").cast("int").alias("cutoff"), "design", "h", "b")
+    # Both designs in one selector pass: the sharp design is the fuzzy one whose
+    # uptake is the cut-off indicator (constant on each side).
+    sharp = long.withColumn("t", (F.col("x") >= F.col("cutoff")).cast("double")).withColumn("design", F.lit("sharp"))
+    stacked = sharp.unionByName(long.withColumn("design", F.lit("fuzzy")))
+    bw = mse_bandwidths(stacked, ["design", "outcome"], t="t")
+    return bw.select("outcome", F.col("cutoff").cast("int").alias("cutoff"), "design", "h", "b")
 
 
 def rd_quarterly(spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = 12) -> DataFrame:
