@@ -18,6 +18,7 @@ from ..config import DEFAULT_CUTOFF, DEFAULT_UPTAKE_DEFINITION, LINEAR_OUTCOMES,
 from ..functions.numeric import effectiveness, log_odds_of_rate
 from ..functions.stats import t_critical, t_p_value
 from ..operators.bandwidth import mse_bandwidths, robust_fits
+from ..operators.cohort import ethnicity_group
 from ..operators.discontinuity import local_linear_rd
 from ..operators.rates import rates_by
 from ..operators.regression import coefficient_table, fitted_with_band, ols, ols_from_cells
@@ -453,6 +454,50 @@ def rd_by_deprivation_quintile(spark: SparkSession, data_dir: str, comparison: s
     return est.select(F.col("wimd_imd_quintile").alias("quintile"), "outcome", "statistic", "value")
 
 
+def balance_covariates() -> dict[str, Column]:
+    """Baseline covariates checked for a jump at the cut-off: name -> person condition."""
+    return {
+        "most_deprived_quintile_pct": F.col("wimd_imd_quintile") == 1,
+        "unknown_deprivation_pct": F.col("wimd_imd_quintile").isNull(),
+        "white_ethnicity_pct": ethnicity_group(F.col("ethpuk11_census")) == "White",
+    }
+
+
+def rd_covariate_balance(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Sharp local-linear discontinuity at the cut-off in baseline covariates.
+
+    Covariates fixed before vaccination (deprivation, ethnicity) should not
+    jump at the birth-date cut-off; a clear jump would point to a change in
+    who is counted rather than an effect of the programme. Per birth month the
+    percentage of persons with each covariate is a cell, weighted by the
+    month's population, and fitted with the MSE-optimal bandwidth and
+    nearest-neighbour variance, all covariates in one grouped fit.
+    """
+    covariates = balance_covariates()
+    p = common.analysis_persons(spark, data_dir, comparison).where(F.col(MONTH).isNotNull())
+    per_month = materialise(
+        p.groupBy(MONTH).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.coalesce(c, F.lit(False)).cast("long")).alias(k) for k, c in covariates.items()],
+        )
+    )
+    long = per_month.select(
+        F.col(MONTH).alias("x"),
+        F.col("_n").cast("double").alias("w"),
+        F.explode(F.array(*[
+            F.struct(F.lit(k).alias("covariate"), (F.col(k) / F.col("_n") * 100.0).alias("y"))
+            for k in covariates
+        ])).alias("c"),
+    ).select("c.covariate", "x", "c.y", "w")
+    fit = rd_fit_mse(_with_grid(long, [cutoff]), ["covariate"], False)
+    return fit.select(
+        "covariate", F.col("cutoff").cast("int").alias("cutoff"), "h",
+        "estimate", "se", "ci_lower", "ci_upper", "p_value", "n_left", "n_right",
+    )
+
+
 def rd_input_cells(spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON) -> DataFrame:
     """Monthly cells feeding the fits, one row per (month, cohort) with log-odds and uptakes."""
     p = common.analysis_persons(spark, data_dir, comparison).where(F.col(MONTH).isNotNull())

@@ -245,3 +245,37 @@ def test_person_level_hc_fit_on_study_persons(spark, data_dir):
         row = hc[("cerv_dysp", term)]
         assert row["hc1_std_error"] == pytest.approx(hc1[i], rel=1e-7)
         assert row["hc1_conf_low"] < row["estimate"] < row["hc1_conf_high"]
+
+
+def test_covariate_balance_matches_a_direct_local_linear_fit(spark, data_dir):
+    from cohortrd.plans import common
+    from cohortrd.plans import discontinuity as rd
+
+    got = {r["covariate"]: r for r in rd.rd_covariate_balance(spark, data_dir).collect()}
+    assert set(got) == {"most_deprived_quintile_pct", "unknown_deprivation_pct", "white_ethnicity_pct"}
+    people = common.analysis_persons(spark, data_dir, "non_cohort_vs_catch_up").where(F.col("dob_month_hpv").isNotNull())
+    pdf = people.select("dob_month_hpv", "wimd_imd_quintile", "ethpuk11_census").toPandas()
+    white = {f"{i:02d}" for i in range(1, 5)}
+    pdf["most_deprived_quintile_pct"] = (pdf["wimd_imd_quintile"] == 1).astype(float)
+    pdf["unknown_deprivation_pct"] = pdf["wimd_imd_quintile"].isna().astype(float)
+    pdf["white_ethnicity_pct"] = pdf["ethpuk11_census"].isin(white).astype(float)
+    by_month = pdf.groupby("dob_month_hpv")
+    w = by_month.size()
+    checked = 0
+    for name, row in got.items():
+        if row["estimate"] is None:
+            continue
+        share = by_month[name].mean() * 100.0
+        x = share.index.to_numpy(dtype=float)
+        u = x - 36.0
+        intercepts = []
+        for side in (u < 0, u >= 0):
+            keep = side & (np.abs(u) <= row["h"])
+            X = np.column_stack([np.ones(keep.sum()), u[keep]])
+            wt = w.to_numpy(dtype=float)[keep]
+            beta = np.linalg.solve(X.T @ (X * wt[:, None]), X.T @ (wt * share.to_numpy()[keep]))
+            intercepts.append(beta[0])
+        assert row["estimate"] == pytest.approx(intercepts[1] - intercepts[0], rel=1e-8, abs=1e-9)
+        assert 0.0 <= row["p_value"] <= 1.0 and row["ci_lower"] < row["estimate"] < row["ci_upper"]
+        checked += 1
+    assert checked >= 2
