@@ -422,6 +422,32 @@ def cutoff_sensitivity(
     return written
 
 
+DONUTS = (0, 1, 2)
+
+
+def rd_donut_sensitivity(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
+    outcomes: Sequence[str] = RD_OUTCOMES, donuts: Sequence[int] = DONUTS, cutoff: int = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Fuzzy fit at the cut-off leaving out the months nearest to it.
+
+    For a donut of ``k`` the cells with ``-k <= x - cutoff < k`` (``k`` birth
+    months on each side) are dropped before the bandwidth is chosen and the
+    fit is made; ``k = 0`` is the ordinary fit. Birth dates heaped on, or
+    misrecorded around, the cut-off would move the estimate as ``k`` grows.
+    Donuts are a grouping key, so every donut is fitted in one grouped pass.
+    """
+    long = _with_grid(long_cells(cells(spark, data_dir, comparison), outcomes, MONTH), [cutoff])
+    grid = long.withColumn("donut", F.explode(F.array(*[F.lit(int(k)) for k in donuts])))
+    u = F.col("x") - F.col("cutoff")
+    kept = grid.where((u < -F.col("donut")) | (u >= F.col("donut")))
+    fit = rd_fit_mse(kept, ["outcome", "donut"], True)
+    return fit.select(
+        "outcome", "donut", F.col("cutoff").cast("int").alias("cutoff"), "h",
+        "estimate", "se", "ci_lower", "ci_upper", "p_value", "n_left", "n_right",
+    )
+
+
 def rd_mse_bandwidth(
     spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
     outcomes: Sequence[str] = RD_OUTCOMES, cutoff: int = DEFAULT_CUTOFF,

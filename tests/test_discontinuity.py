@@ -279,3 +279,37 @@ def test_covariate_balance_matches_a_direct_local_linear_fit(spark, data_dir):
         assert 0.0 <= row["p_value"] <= 1.0 and row["ci_lower"] < row["estimate"] < row["ci_upper"]
         checked += 1
     assert checked >= 2
+
+
+def _weighted_intercept(u, v, w):
+    X = np.column_stack([np.ones(len(u)), u])
+    return np.linalg.solve(X.T @ (X * w[:, None]), X.T @ (w * v))[0]
+
+
+def test_donut_fits_match_the_ordinary_fit_and_a_direct_ratio(spark, data_dir):
+    from cohortrd.plans import discontinuity as rd
+
+    donut = {(r["outcome"], r["donut"]): r for r in rd.rd_donut_sensitivity(spark, data_dir).collect()}
+    plain = {(r["outcome"], r["statistic"]): r["value"] for r in rd.fuzzy_rd_outcomes(spark, data_dir).collect()}
+    cell_pdf = rd.cells(spark, data_dir).toPandas()
+    checked = 0
+    for (outcome, k), row in donut.items():
+        if k == 0:
+            expected = plain[(outcome, "coef")]
+            assert (row["estimate"] is None) == (expected is None)
+            if expected is not None:
+                assert row["estimate"] == pytest.approx(expected, rel=1e-9, abs=1e-12)
+        if row["estimate"] is None:
+            continue
+        c = cell_pdf[cell_pdf[outcome].notna() & cell_pdf["uptake_2"].notna()]
+        u = c["dob_month_hpv"].to_numpy(dtype=float) - 36.0
+        keep = ((u < -k) | (u >= k)) & (np.abs(u) <= row["h"])
+        w = c["total_population"].to_numpy(dtype=float)
+        jumps = []
+        for col in (outcome, "uptake_2"):
+            v = c[col].to_numpy(dtype=float)
+            left, right = keep & (u < 0), keep & (u >= 0)
+            jumps.append(_weighted_intercept(u[right], v[right], w[right]) - _weighted_intercept(u[left], v[left], w[left]))
+        assert row["estimate"] == pytest.approx(jumps[0] / jumps[1], rel=1e-8)
+        checked += 1
+    assert checked >= 3

@@ -46,3 +46,10 @@ def test_person_level_fits_run_on_odd_rows(spark, odd_dir):
 
     hc = discontinuity.person_level_hc_discontinuity(spark, odd_dir).collect()
     assert len(hc) == 12 and all(r["term"] in ("(Intercept)", "D1", "centred_month") for r in hc)
+
+
+def test_balance_and_donut_fits_run_on_odd_rows(spark, odd_dir):
+    from cohortrd.plans import discontinuity
+
+    assert discontinuity.rd_covariate_balance(spark, odd_dir).count() == 3
+    assert discontinuity.rd_donut_sensitivity(spark, odd_dir).count() == 9
