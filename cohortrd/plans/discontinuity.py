@@ -422,6 +422,29 @@ def cutoff_sensitivity(
     return written
 
 
+def birth_density_discontinuity(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON, cutoff: int = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Discontinuity at the cut-off in the number of study persons per birth month.
+
+    A binned density check: each birth month's person count is one
+    observation (equal weights), fitted local-linearly on each side with the
+    MSE-optimal bandwidth and nearest-neighbour variance. A jump would mean
+    the population bunches on one side of the cut-off.
+    """
+    p = common.analysis_persons(spark, data_dir, comparison).where(F.col(MONTH).isNotNull())
+    counts = p.groupBy(MONTH).agg(F.count(F.lit(1)).alias("persons"))
+    long = counts.select(
+        F.lit("persons_per_month").alias("outcome"), F.col(MONTH).alias("x"),
+        F.col("persons").cast("double").alias("y"), F.lit(1.0).alias("w"),
+    )
+    fit = rd_fit_mse(_with_grid(materialise(long), [cutoff]), ["outcome"], False)
+    return fit.select(
+        F.col("cutoff").cast("int").alias("cutoff"), "h", "estimate", "se", "ci_lower", "ci_upper", "p_value",
+        "n_left", "n_right",
+    )
+
+
 DONUTS = (0, 1, 2)
 
 

@@ -313,3 +313,24 @@ def test_donut_fits_match_the_ordinary_fit_and_a_direct_ratio(spark, data_dir):
         assert row["estimate"] == pytest.approx(jumps[0] / jumps[1], rel=1e-8)
         checked += 1
     assert checked >= 3
+
+
+def test_birth_density_jump_matches_a_direct_fit_of_monthly_counts(spark, data_dir):
+    from cohortrd.plans import common
+    from cohortrd.plans import discontinuity as rd
+
+    row = rd.birth_density_discontinuity(spark, data_dir).first()
+    months = (
+        common.analysis_persons(spark, data_dir, "non_cohort_vs_catch_up")
+        .where(F.col("dob_month_hpv").isNotNull())
+        .select("dob_month_hpv").toPandas()["dob_month_hpv"]
+    )
+    counts = months.value_counts().sort_index()
+    u = counts.index.to_numpy(dtype=float) - 36.0
+    v = counts.to_numpy(dtype=float)
+    keep = np.abs(u) <= row["h"]
+    ones = np.ones(len(u))
+    right, left = keep & (u >= 0), keep & (u < 0)
+    jump = _weighted_intercept(u[right], v[right], ones[right]) - _weighted_intercept(u[left], v[left], ones[left])
+    assert row["estimate"] == pytest.approx(jump, rel=1e-8, abs=1e-9)
+    assert row["n_left"] == left.sum() and row["n_right"] == right.sum()

@@ -53,3 +53,4 @@ def test_balance_and_donut_fits_run_on_odd_rows(spark, odd_dir):
 
     assert discontinuity.rd_covariate_balance(spark, odd_dir).count() == 3
     assert discontinuity.rd_donut_sensitivity(spark, odd_dir).count() == 9
+    assert discontinuity.birth_density_discontinuity(spark, odd_dir).count() == 1
