@@ -218,6 +218,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one row for each group of near duplicates, that of the smallest ``doc_id``.
+
+    Rows with a null ``doc_id`` stay.
+    """
+    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
+    left = docs.join(dropped, "doc_id", "left_anti")
+    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table at a similarity of 0.85."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
