@@ -107,11 +107,12 @@ def _linked_batches(percent: int):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
-            for column in (batch.column(2), batch.column(3)):
+            for ids, column in ((batch.column(0), batch.column(2)), (batch.column(1), batch.column(3))):
+                _, first, own = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
                 sets: list[np.ndarray] = []
-                for at, to, _, _, words in column_words(column, lower=True):
+                for at, to, _, _, words in column_words(column.take(pa.array(first)), lower=True):
                     sets += [shingles(words.hashes[words.first[d] : words.first[d + 1]]) for d in range(to - at)]
-                sides.append(sets)
+                sides.append([sets[k] for k in own])
             flags = []
             for x, y in zip(*sides, strict=True):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
@@ -160,16 +161,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = filled.join(classes.select("node").distinct(), F.col("doc_id") == F.col("node")).dropDuplicates(["node"])
 
     banded = nodes.select(F.explode("bands").alias("band"), "node", "n_shingles", *BITS)
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(banded.join(shared, "band").withColumn("component", F.col("node")))
+    # The original of many edited copies shares the most bands with the others, so it is compared early.
+    central = members.groupBy("node").agg(F.sum("n").alias("central"))
+    members = kept(members.drop("n").join(central, "node"))
     compared_texts = kept(
         texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     )
     labels, compared = None, None
     for step in count():
-        # One member in each of 1, 4, 16, ... classes of a band meets the others this time.
-        pivots = members.groupBy("band", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4**step)).alias("slot")).agg(
-            F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "n_shingles", *BITS, "component")).alias("p")
+        # The most central member in each of 1, 16, 256, ... classes of a band meets the others this time.
+        pivots = members.groupBy("band", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(16**step)).alias("slot")).agg(
+            F.max(F.struct("central", "node", "n_shingles", *BITS, "component")).alias("p")
         ).select("band", "p.*")
         pairs = (
             members.alias("a")
