@@ -13,14 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Each step hangs a node's larger
     neighbours, then its smaller ones, on the smallest neighbour, which halves
-    long chains; it ends when a step changes nothing. Only minima per node are
+    long chains; it ends when every node hangs on one that hangs on none. Only minima per node are
     aggregated, so a node with very many links needs no more memory than others.
     Returns ``node`` and ``component``.
     """
     edges = kept(
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
     )
-    before = None
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -34,10 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         edges = kept(small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        roles = edges.select("u").union(edges.select("v").distinct())
+        if roles.groupBy("u").count().where("count > 1").isEmpty():
             break
-        before = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct()
     )

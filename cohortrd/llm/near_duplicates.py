@@ -171,8 +171,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     labels, compared = None, None
     for step in count():
-        # The most central member in each of 1, 16, 256, ... classes of a band meets the others this time.
-        pivots = members.groupBy("band", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(16**step)).alias("slot")).agg(
+        # The most central member in each of 1, 256, 65,536, ... classes of a band meets the others this time.
+        pivots = members.groupBy("band", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(256**step)).alias("slot")).agg(
             F.max(F.struct("central", "node", "n_shingles", *BITS, "component")).alias("p")
         ).select("band", "p.*")
         pairs = (
