@@ -30,7 +30,7 @@ def any_in(codes: Column, allowed: list[str]) -> Column:
     if not allowed:
         return F.lit(False)
     lit_codes = F.array(*[F.lit(c) for c in sorted(set(allowed))])
-    return F.coalesce(F.exists(codes, lambda d: F.array_contains(lit_codes, d)), F.lit(False))
+    return F.coalesce(F.arrays_overlap(codes, lit_codes), F.lit(False))
 
 
 def count_prefix(cols: list[str], prefix: str) -> Column:

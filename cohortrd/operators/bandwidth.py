@@ -125,7 +125,7 @@ def select_bandwidth(
     left, right = x < c, x >= c
     if left.sum() < q + 3 or right.sum() < q + 3:
         return float("nan"), float("nan")
-    if t is not None and (np.var(t[left]) == 0 or np.var(t[right]) == 0):
+    if t is not None and (np.ptp(t[left]) == 0 or np.ptp(t[right]) == 0):
         t = None
     x_sd = float(np.std(x, ddof=1))
     x_iq = _quantile_type2(x, 0.75) - _quantile_type2(x, 0.25)

@@ -3,12 +3,9 @@
 A row is flagged for a condition when any of its diagnosis codes (first four
 characters, trimmed, upper-cased) equals a code listed under that condition.
 
-The validated code list is a small dimension table. When it is within
-``MAX_INLINE_CODES`` lines it is read once and inlined as literal arrays, so
-flagging is a narrow projection evaluated inside whole-stage codegen with no
-join and no shuffle. A longer list takes a join path: the rows' codes are
-exploded and matched to the list by an equi-join, and the matches are folded
-back onto the rows by a per-row key.
+The validated code list is a small lookup. It is read once and becomes literal arrays,
+so flagging is a narrow projection inside generated code, without join or shuffle, and
+works alike on tables and streams.
 """
 
 from __future__ import annotations
@@ -18,9 +15,6 @@ from pyspark.sql import functions as F
 
 from ..config import FLAG_COLUMNS
 from ..functions.codes import any_in
-from ..session import broadcast_if_small
-
-MAX_INLINE_CODES = 50_000
 
 
 def flag_column_name(name: str) -> str:
@@ -38,34 +32,10 @@ def flag_episodes(
     ``names`` fixes the conditions (and so the output columns); by default the
     standard four conditions plus any other name present in the list.
     """
-    rows = codes.select("name", "code").distinct().limit(MAX_INLINE_CODES + 1).collect()
-    wanted = list(names) if names is not None else list(FLAG_COLUMNS)
-    if len(rows) <= MAX_INLINE_CODES:
-        by_name: dict[str, list[str]] = {}
-        for r in rows:
-            by_name.setdefault(r["name"], []).append(r["code"])
-        if names is None:
-            wanted += sorted(n for n in by_name if n not in FLAG_COLUMNS)
-        return episodes.withColumns(
-            {flag_column_name(n): any_in(F.col(diag_col), by_name.get(n, [])).cast("int") for n in wanted}
-        )
-    return _flag_by_join(episodes, codes, diag_col, wanted)
-
-
-def _flag_by_join(episodes: DataFrame, codes: DataFrame, diag_col: str, names: list[str]) -> DataFrame:
-    # Long code lists: match exploded codes by equi-join, fold back per row.
-    keyed = episodes.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    lookup = broadcast_if_small(codes.select(F.col("code").alias("_code"), F.col("name").alias("_name")).distinct())
-    hits = (
-        keyed.select("_row", F.explode(F.array_distinct(F.col(diag_col))).alias("_code"))
-        .join(lookup, "_code")
-        .groupBy("_row")
-        .agg(F.collect_set("_name").alias("_names"))
-    )
-    return (
-        keyed.join(hits, "_row", "left")
-        .withColumns(
-            {flag_column_name(n): F.coalesce(F.array_contains("_names", n), F.lit(False)).cast("int") for n in names}
-        )
-        .drop("_row", "_names")
+    by_name: dict[str, list[str]] = {}
+    for r in codes.select("name", "code").distinct().collect():
+        by_name.setdefault(r["name"], []).append(r["code"])
+    wanted = list(names) if names is not None else [*FLAG_COLUMNS, *sorted(n for n in by_name if n not in FLAG_COLUMNS)]
+    return episodes.withColumns(
+        {flag_column_name(n): any_in(F.col(diag_col), by_name.get(n, [])).cast("int") for n in wanted}
     )

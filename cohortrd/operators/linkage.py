@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import count_prefix, normalise, stem3
 from ..functions.dates import age_in_years
-from ..session import broadcast_if_small
 
 MENTION_COLUMNS = ["fic10und_deaths", *[f"fic10men{i}_deaths" for i in range(1, 16)]]
 
@@ -91,7 +90,7 @@ def cancer_match_list(cancer_codes: DataFrame, match: str = "exact3") -> DataFra
 
 def classify_cause(df: DataFrame, cancer_codes: DataFrame, match: str = "exact3") -> DataFrame:
     """Add ``death``, ``underlying_code`` and ``cause_death`` (Alive / Death: Cancer / Death: Other)."""
-    lookup = broadcast_if_small(cancer_match_list(cancer_codes, match))
+    lookup = cancer_match_list(cancer_codes, match)
     dead = F.col("dod_deaths").isNotNull()
     return (
         df.withColumn("underlying_code", stem3("fic10und_deaths"))

@@ -103,9 +103,7 @@ def linear_discontinuity_outcomes(
     _, fits = linear_fits(spark, data_dir, comparison, cutoff, persons=persons)
     table = coefficient_table(fits, ["outcome"], COMMON_SLOPE_TERMS)
     written = datasets.replace_dataset(table, output_path(spark, name or f"linear_discontinuity_{comparison}"))
-    written.write.mode("overwrite").partitionBy("outcome").option("header", True).csv(
-        output_path(spark, (name or f"linear_discontinuity_{comparison}") + "_csv")
-    )
+    datasets.write_csv(written, output_path(spark, (name or f"linear_discontinuity_{comparison}") + "_csv"), partition_by="outcome")
     return written
 
 
@@ -382,7 +380,22 @@ def rd_estimates(
     for design, design_stats in stats.items():
         cond = F.col("_design") == design
         chosen = F.when(cond, rows(design_stats)) if chosen is None else chosen.when(cond, rows(design_stats))
-    return fit.select(*keys, "cutoff", F.explode(chosen).alias("s")).select(*keys, "cutoff", "s.statistic", "s.value")
+    found = fit.select(*keys, "cutoff", F.explode(chosen).alias("s")).select(*keys, "cutoff", "s.statistic", "s.value")
+    # A fit without usable cells, such as the log-odds of an outcome that never occurs, still has its rows.
+    names = F.array(*[F.lit(name) for design_stats in stats.values() for name in design_stats])
+    every = long.select(*keys, "cutoff").distinct().withColumn("statistic", F.explode(names))
+    by = [*keys, "cutoff", "statistic"]
+    same = [F.col(f"every.{k}").eqNullSafe(F.col(f"found.{k}")) for k in by]
+    return every.alias("every").join(found.alias("found"), same, "left").select(*[f"every.{k}" for k in by], "found.value")
+
+
+def fuzzy_rd_estimates(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
+    cutoff: int = DEFAULT_CUTOFF, persons: DataFrame | None = None,
+) -> DataFrame:
+    """The estimates of ``fuzzy_rd_outcomes``, not written."""
+    long = _with_grid(long_cells(cells(spark, data_dir, comparison, persons=persons), RD_OUTCOMES, MONTH), [cutoff])
+    return rd_estimates(long, ["outcome"]).select("outcome", "statistic", "value")
 
 
 def fuzzy_rd_outcomes(
@@ -390,8 +403,7 @@ def fuzzy_rd_outcomes(
     cutoff: int = DEFAULT_CUTOFF, name: str | None = None, persons: DataFrame | None = None,
 ) -> DataFrame:
     """Fuzzy, sharp and effectiveness estimates at month 36 per outcome; written as CSV."""
-    long = _with_grid(long_cells(cells(spark, data_dir, comparison, persons=persons), RD_OUTCOMES, MONTH), [cutoff])
-    est = rd_estimates(long, ["outcome"]).select("outcome", "statistic", "value")
+    est = fuzzy_rd_estimates(spark, data_dir, comparison, cutoff, persons)
     written = datasets.replace_dataset(est, output_path(spark, name or f"fuzzy_rd_{comparison}"))
     datasets.write_csv(written, output_path(spark, (name or f"fuzzy_rd_{comparison}") + "_csv"))
     return written
@@ -406,17 +418,25 @@ SENSITIVITY_CUTOFFS = (34, 35, 36, 37, 38)
 SENSITIVITY_OUTCOMES = ("dysplasia_diagnosis_rate", "cancer_diagnosis_rate")
 
 
-def cutoff_sensitivity(
+def cutoff_estimates(
     spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
     cutoffs: Sequence[int] = SENSITIVITY_CUTOFFS, outcomes: Sequence[str] = SENSITIVITY_OUTCOMES,
-    name: str | None = None, persons: DataFrame | None = None,
+    persons: DataFrame | None = None,
 ) -> DataFrame:
-    """Fuzzy fit repeated over cut-offs 34-38; written as CSV."""
+    """The estimates of ``cutoff_sensitivity``, not written."""
     long = _with_grid(long_cells(cells(spark, data_dir, comparison, persons=persons), outcomes, MONTH), cutoffs)
-    fit = rd_fit_mse(long, ["outcome"], True)
-    est = _statistics(fit, ["outcome", "cutoff"], FUZZY_STATS).select(
+    return _statistics(rd_fit_mse(long, ["outcome"], True), ["outcome", "cutoff"], FUZZY_STATS).select(
         "outcome", F.col("cutoff").cast("int").alias("cutoff"), "statistic", "value"
     )
+
+
+def cutoff_sensitivity(
+    spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON,
+    cutoffs: Sequence[int] = SENSITIVITY_CUTOFFS, outcomes: Sequence[str] = SENSITIVITY_OUTCOMES,
+    name: str | None = None, persons: DataFrame | None = None,
+) -> DataFrame:
+    """Fuzzy fit repeated over cut-offs 34-38; written as CSV."""
+    est = cutoff_estimates(spark, data_dir, comparison, cutoffs, outcomes, persons)
     written = datasets.replace_dataset(est, output_path(spark, name or f"cutoff_sensitivity_{comparison}"))
     datasets.write_csv(written, output_path(spark, (name or f"cutoff_sensitivity_{comparison}") + "_csv"))
     return written

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EXTRACT_YEARS
-from ..session import input_key, output_path
+from ..session import output_path
 from ..sinks import datasets
 from ..sources.episodes import raw_with_setting
+from ..sources.tables import APC, CODE_LIST, OP, input_state
 from . import common
 
 EXTRACT_COLUMNS = [*common.EPISODE_COLUMNS, *common.FLAGS]
@@ -57,8 +58,10 @@ def episode_extract_restartable(
     manifest only after its write has committed. A rerun skips recorded
     years and rewrites any other year whole, so a stop at any point loses
     nothing and duplicates nothing; rerunning a finished job changes nothing.
+    Finished years count only for the episodes and code list they were built from.
     """
-    base = output_path(spark, name or f"hes_episodes_by_year_{input_key(data_dir)}")
+    state = input_state(spark, data_dir, (APC, OP, CODE_LIST))
+    base = output_path(spark, name or "hes_episodes_by_year", state)
     manifest = base + "_manifest"
     years = list(years)
     done = _completed_years(spark, manifest)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..config import EXTRACT_YEARS
 from ..functions.dates import financial_year, parse_date_text
-from ..session import collect_small
 from ..sources.episodes import SETTINGS, blank_id, load_settings, raw_with_setting
 from ..sources.tables import read_table
 from . import common
@@ -61,10 +60,11 @@ def duplicate_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in SETTINGS.values():
         raw = read_table(spark, data_dir, s.table)
         full_row = F.struct(*[F.col(c) for c in raw.columns])
+        # Only the key column of all rows is counted; whole rows are compared where a key repeats.
+        repeated = raw.groupBy(s.key).count().where("count > 1").select(s.key)
         frames.append(
-            raw.groupBy(F.col(s.key).alias("episode_identifier"))
+            raw.join(repeated, s.key, "left_semi").groupBy(F.col(s.key).alias("episode_identifier"))
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(full_row).alias("versions"))
-            .where(F.col("copies") > 1)
             .select(F.lit(s.code).alias("setting"), "episode_identifier", "copies", "versions")
         )
     out = frames[0]
@@ -74,8 +74,11 @@ def duplicate_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows filed under a later financial year than their start date's, per setting and year."""
-    raw = raw_with_setting(spark, data_dir)
+    """Rows filed under a later financial year than their start date's, per setting and year.
+
+    Rows without a start date are left out.
+    """
+    raw = raw_with_setting(spark, data_dir).where("start_date is not null")
     late = F.col("fyear") > financial_year(F.col("start_date"))
     return (
         raw.groupBy("setting", "fyear")
@@ -87,41 +90,35 @@ def late_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient rows with a missing start or end, end before start, or start before birth."""
     apc = read_table(spark, data_dir, SETTINGS["APC"].table).select("epikey", "newnhsno", "epistart", "epiend")
-    births = common.census(spark, data_dir).select(
-        F.col("final_nhs_number").alias("newnhsno"), parse_date_text("dob_census").alias("_dob")
-    )
     checks = [
         ("missing_start", F.col("epistart").isNull()),
         ("missing_end", F.col("epiend").isNull()),
         ("end_before_start", F.col("epiend") < F.col("epistart")),
-        ("before_birth", F.col("epistart") < F.col("_dob")),
     ]
-    flagged = apc.join(births, "newnhsno", "left").select(
-        "epikey", "newnhsno", "epistart", "epiend",
-        F.explode(F.filter(
-            F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for label, cond in checks]),
-            lambda x: x.isNotNull(),
-        )).alias("anomaly"),
+    labels = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in checks]))
+    dates = apc.select("*", F.explode(labels).alias("anomaly"))
+    # Only this check needs the person, so ids that match nobody drop out of the join.
+    births = common.census(spark, data_dir).select(
+        F.col("final_nhs_number").alias("newnhsno"), parse_date_text("dob_census").alias("_dob")
     )
-    return flagged
+    early = apc.where("epistart is not null").join(births, "newnhsno").where(F.col("epistart") < F.col("_dob"))
+    return dates.unionByName(early.drop("_dob").withColumn("anomaly", F.lit("before_birth")))
 
 
 def code_frequency_in_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes and patients per listed code, setting and year, zero where a code is unseen."""
-    codes = collect_small(common.code_list(spark, data_dir), 50_000, "diagnosis code list")
-    listed = F.array(*[F.lit(r["code"]) for r in codes]) if codes else F.array().cast("array<string>")
+    codes = common.code_list(spark, data_dir)
     episodes = load_settings(spark, data_dir, ["APC", "OP"], years=None)
-    hits = episodes.select(
-        "newnhsno", "setting", "fyear",
-        F.explode(F.array_distinct(F.filter("diags", lambda d: F.array_contains(listed, d)))).alias("code"),
-    )
-    counts = hits.groupBy("code", "setting", "fyear").agg(
-        F.count(F.lit(1)).alias("episodes"), F.count_distinct("newnhsno").alias("persons")
+    counts = (
+        episodes.select("newnhsno", "setting", "fyear", F.explode(F.array_distinct("diags")).alias("code"))
+        .join(codes.select("code").distinct(), "code").groupBy("code", "setting", "fyear")
+        .agg(F.count(F.lit(1)).alias("episodes"), F.count_distinct("newnhsno").alias("persons"))
     )
-    grid = episodes.select("setting", "fyear").distinct().select(
-        "setting", "fyear",
-        F.explode(F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.lit(r["code"]).alias("code")) for r in codes])).alias("c"),
-    ).select("c.name", "c.code", "setting", "fyear")
+    years = [F.struct(F.lit(r.setting).alias("setting"), F.lit(r.fyear).alias("fyear"))
+             for r in episodes.select("setting", "fyear").distinct().collect()]
+    if not years:
+        years = [F.lit(None).cast(episodes.select(F.struct("setting", "fyear")).schema[0].dataType)]
+    grid = codes.select("name", "code", F.explode(F.array_compact(F.array(*years))).alias("y")).select("name", "code", "y.setting", "y.fyear")
     return grid.join(counts, ["code", "setting", "fyear"], "left").select(
         "name", "code", "setting", "fyear",
         F.coalesce("episodes", F.lit(0)).alias("episodes"),

@@ -7,4 +7,4 @@ WITH src AS (
 SELECT setting, fyear, count(*) AS rows,
        count(*) FILTER (WHERE fyear > CASE WHEN month(d) >= 4 THEN year(d) ELSE year(d) - 1 END) AS late,
        count(*) FILTER (WHERE fyear > CASE WHEN month(d) >= 4 THEN year(d) ELSE year(d) - 1 END) / count(*) AS share_late
-FROM src GROUP BY setting, fyear
+FROM src WHERE d IS NOT NULL GROUP BY setting, fyear

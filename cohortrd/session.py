@@ -1,18 +1,13 @@
-"""Session-level helpers: where to write, where to checkpoint, size-checked broadcast."""
+"""Session-level helpers: where to write and where to checkpoint."""
 
 from __future__ import annotations
 
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.cohortrd.output.dir"
 
-# Lookups at or below this many rows are broadcast to every task; larger ones
-# go through an ordinary shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for written outputs.
@@ -66,22 +61,3 @@ def materialise(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a limited count (reads at most ``max_rows + 1``
-    rows); beyond it the frame is returned unchanged and Spark plans a shuffle
-    join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a lookup that must stay small, failing loudly past ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return rows

@@ -1,31 +1,67 @@
 """Writing outputs as path-addressed datasets.
 
-Outputs are replaced whole with Spark's overwrite save mode: the job writes
-through the output committer and the new files become visible when the job
-commits. Small result tables are written as headed CSV in one file.
+Each write goes to a new version folder inside the dataset's folder and becomes the
+current version only when it is complete. So a stop inside a write loses nothing, and
+results read from an earlier version stay readable. Small result tables are also
+written as headed CSV in one file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version of the dataset at ``path``; later ones sort last."""
+    return f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make a completely written ``version`` the current one."""
+    name = version.rsplit("/", 1)[1]
+    append_dataset(spark.createDataFrame([(name,)], "version string").coalesce(1), f"{path}/_versions")
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current version, or None before the first."""
+    try:
+        versions = spark.read.parquet(f"{path}/_versions")
+    except AnalysisException:
+        return None
+    return f"{path}/{versions.agg(F.max('version')).first()[0]}"
+
+
+def current_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing has been written to {path}")
+    return spark.read.format(fmt).load(version)
 
 
 def replace_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` replacing whatever was there; return the written data."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    """Write ``df`` as the current version of the dataset at ``path``; return the written data."""
+    version = new_version(path)
+    df.write.format(fmt).save(version)
+    commit_version(df.sparkSession, path, version)
+    return df.sparkSession.read.format(fmt).load(version)
 
 
 def append_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a headed CSV; ``single_file`` for small result tables only."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a small result table as headed CSV, in one file or one for each value of ``partition_by``."""
+    version = new_version(path)
+    out = df.coalesce(1).write.option("header", True)
+    (out.partitionBy(partition_by) if partition_by else out).csv(version)
+    commit_version(df.sparkSession, path, version)
 
 
 def suffixed(name: str, run_date: dt.date | str | None = None) -> str:

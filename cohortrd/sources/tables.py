@@ -7,6 +7,9 @@ scan, so callers select only what they use.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+STUDY_TABLES = (CENSUS, APC, OP, AE, CODE_LIST, CANCER_CODES, UPTAKE)
+
+
+def input_state(spark: SparkSession, data_dir: str, names: Sequence[str] = STUDY_TABLES) -> str:
+    """A short key of the tables' files, with their sizes and times of change."""
+    files = []
+    for name in names:
+        file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+        files += sorted(map(str, read_table(spark, data_dir, name).select(*file).distinct().collect()))
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
+
+
 CODE_LIST_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("code", T.StringType())]
 )

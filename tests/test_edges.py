@@ -116,14 +116,11 @@ def test_birth_date_quarantine_reasons(spark, edge_dir):
     assert "0000000001" not in got
 
 
-def test_join_path_flags_equal_inline_flags(spark, data_dir, monkeypatch):
-    from cohortrd.operators import flags as flag_ops
+def test_flags_run_in_generated_code(spark, data_dir):
     from cohortrd.plans import common
 
-    inline = common.flagged_episodes(spark, data_dir)
-    monkeypatch.setattr(flag_ops, "MAX_INLINE_CODES", 0)
-    joined = common.flagged_episodes(spark, data_dir)
-    assert joined.exceptAll(inline).count() == 0 and inline.exceptAll(joined).count() == 0
+    plan = common.flagged_episodes(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrays_overlap" in plan and "lambda" not in plan
 
 
 def test_lookup_csv_with_bom_crlf_and_no_final_newline(spark):

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cohortrd.plans import extract, persons
+from cohortrd.sinks.datasets import current_dataset
+from cohortrd.sources.tables import input_state
 from cohortrd.streaming import episodes as streaming
 
 
@@ -50,5 +52,6 @@ def test_study_run_rerun_skips_finished_outputs(spark, data_dir):
     standalone = persons.person_dataset(spark, data_dir, name="person_check")
     from cohortrd.session import output_path
 
-    in_run = spark.read.parquet(output_path(spark, cfg.prefix + persons.person_table_name("non_cohort_vs_catch_up", cfg.run_date)))
+    folder = cfg.prefix + input_state(spark, data_dir)
+    in_run = current_dataset(spark, output_path(spark, folder, persons.person_table_name("non_cohort_vs_catch_up", cfg.run_date)))
     assert in_run.exceptAll(standalone).count() == 0 and standalone.exceptAll(in_run).count() == 0
