@@ -134,8 +134,9 @@ def repeated_windows(words: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
     segment = np.repeat(np.arange(len(sizes)), windows)
     place = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = (np.cumsum(sizes + 1) - sizes - 1)[segment] + place
-    limits = np.concatenate((np.zeros(len(start), dtype=np.int64), np.full(len(start), len(text))))
-    for k in reversed(range(WINDOW)):
+    last = text[start + WINDOW - 1]
+    limits = np.concatenate((index.first[last], index.first[last + 1]))
+    for k in reversed(range(WINDOW - 1)):
         limits = index.extend(np.tile(text[start + k], 2), limits)
     low, own = np.unique(limits[: len(start)], return_inverse=True)
     high = np.zeros_like(low)
@@ -149,12 +150,26 @@ def _shard_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Repeats among segments that come in the order of their anchors."""
 
     def looked_up(table: pa.Table) -> pa.RecordBatch:
-        doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
-        sizes = table.column("stop").to_numpy() - start
-        read = np.frombuffer(b"".join(table.column("words").to_pylist()), dtype=np.uint16).reshape(-1, 3).astype(np.int64)
-        segment, place = repeated_windows(read[:, 0] | read[:, 1] << 16 | read[:, 2] << 32, sizes.astype(np.int64), doc)
-        begin = start[segment] + place
-        return pa.RecordBatch.from_arrays([pa.array(doc[segment]), pa.array(begin.astype(np.int32)), pa.array((begin + WINDOW).astype(np.int32))], names=["doc_id", "start", "stop"])
+        anchor, doc = table.column("anchor").to_numpy(), table.column("doc_id").to_numpy()
+        opens = np.flatnonzero(np.diff(anchor, prepend=~anchor[0]))
+        several = np.minimum.reduceat(doc, opens) < np.maximum.reduceat(doc, opens)
+        # An anchor that one document has alone came through the bitmap by chance.
+        table = table.filter(pa.array(np.repeat(several, np.diff(np.append(opens, len(doc))))))
+        doc, start, stop = (table.column(name).to_numpy() for name in ("doc_id", "start", "stop"))
+        texts, first = table.column("words").to_pylist(), {}
+        for text, own in zip(texts, doc.tolist()):
+            first[text] = min(own, first.get(text, own))
+        # Only the first document with the same segment has to be looked up.
+        whole = doc > np.array([first[text] for text in texts], dtype=np.int64)
+        begin, end, of = [start[whole]], [stop[whole]], [doc[whole]]
+        if not whole.all():
+            read = np.frombuffer(b"".join(t for t, w in zip(texts, whole.tolist()) if not w), dtype=np.uint16).reshape(-1, 3).astype(np.int64)
+            sizes = (stop - start)[~whole].astype(np.int64)
+            segment, place = repeated_windows(read[:, 0] | read[:, 1] << 16 | read[:, 2] << 32, sizes, doc[~whole])
+            begin.append((start[~whole][segment] + place).astype(np.int32))
+            end.append(begin[-1] + np.int32(WINDOW))
+            of.append(doc[~whole][segment])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (of, begin, end)], names=["doc_id", "start", "stop"])
 
     held, size = [], 0
     for batch in batches:
