@@ -22,13 +22,14 @@ LEAST_WORDS = 8
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has words, as ``at`` (document and line number, from 0) and ``words``."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.select(F.struct("doc_id", "line").alias("at"), _words(F.col("content")).alias("words")).where("size(words) > 0")
+    worded = lines.where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
+    return worded.select(F.struct("doc_id", "line").alias("at"), _words(F.col("content")).alias("words"))
 
 
 def _halves(words: Column) -> Column:
