@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,15 @@ from .storage import kept
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SLICE = 10_000
-_encodings: dict[int, object] = {}
+
+
+@lru_cache(maxsize=2)
+def _encoder(ranks: bytes):
+    """The encoding of a rank file's content; made once in each worker."""
+    import tiktoken
+
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
 def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -39,10 +48,7 @@ def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     @F.pandas_udf("long")
     def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shared.value.splitlines())}
-        encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = _encoder(shared.value).encode_ordinary
         for batch in texts:
             yield batch.map(lambda text: len(encode(text)) if text else 0).astype("int64")
 
