@@ -135,14 +135,20 @@ def repeated_windows(words: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
     place = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = (np.cumsum(sizes + 1) - sizes - 1)[segment] + place
     last = text[start + WINDOW - 1]
-    limits = np.concatenate((index.first[last], index.first[last + 1]))
+    searched, low, high = np.arange(len(start)), index.first[last], index.first[last + 1]
     for k in reversed(range(WINDOW - 1)):
-        limits = index.extend(np.tile(text[start + k], 2), limits)
-    low, own = np.unique(limits[: len(start)], return_inverse=True)
-    high = np.zeros_like(low)
-    high[own] = limits[len(start) :]
-    earliest = np.minimum.reduceat(of[np.append(index.order, len(text))], np.stack([low, high], axis=1).ravel())[::2]
-    repeat = earliest[own] < docs[segment]
+        # Words found in one place only are the window's own.
+        several = high - low > 1
+        searched, low, high = searched[several], low[several], high[several]
+        # Windows that agree so far share their limits, and are extended once for each word before them.
+        before = text[start[searched] + k]
+        _, first, own = np.unique(low * len(index.first) + before, return_index=True, return_inverse=True)
+        low, high = (limits[own] for limits in np.split(index.extend(np.tile(before[first], 2), np.concatenate((low[first], high[first]))), 2))
+    several = high - low > 1
+    searched, low, high = searched[several], low[several], high[several]
+    low, first, own = np.unique(low, return_index=True, return_inverse=True)
+    earliest = np.minimum.reduceat(of[np.append(index.order, len(text))], np.stack([low, high[first]], axis=1).ravel())[::2]
+    repeat = searched[earliest[own] < docs[segment[searched]]]
     return segment[repeat], place[repeat]
 
 
