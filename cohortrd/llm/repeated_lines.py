@@ -22,7 +22,9 @@ LEAST_WORDS = 8
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+    # Splitting at one character needs no pattern search; few lines have other white space.
+    other = line.contains("\t") | line.contains("\x0b") | line.contains("\x0c") | line.contains("\r")
+    return F.array_remove(F.when(other, F.split(line, r"[\x20\x09-\x0D]+")).otherwise(F.split(line, " ")), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
