@@ -1,66 +1,169 @@
 """Scoring documents by cross-entropy difference.
 
-Two bigram models, one of wanted documents and one of all documents, share one hashed
+Two bigram models, one of wanted documents and one of all documents, share their
 vocabulary, their smoothing and their weight of evidence. A document's score is the mean,
 over its words, of the loss under the wanted model minus that under the other: the lower,
 the more it resembles the wanted documents.
+
+Every different word, context and pair has a count of its own, under a 64-bit key. Tasks
+put documents together in pieces. A piece sends each of its keys once to the shard that
+counts it, gets the counts back and scores its documents with them, so no process holds
+a whole model and a frequent word costs a piece no more than a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .storage import kept
 from .words import column_words, mix
 
-WORD_CELLS = 1 << 19
-PAIR_CELLS = 1 << 22
+PIECE_WORDS = 1 << 21
 SMOOTHING = 50.0
 _BEFORE = np.uint64(0x51_7C_C1_B7_27_22_0A_95)
+# The last two bits of a key tell what it counts.
+_WORD, _CONTEXT, _PAIR = (np.uint64(k) for k in range(3))
+
+
+def _packed(values: np.ndarray, width: int = 4) -> bytes:
+    """Compressed numbers of ``width`` bytes; as most are small, bytes of the same weight lie together."""
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return pa.compress(np.ascontiguousarray(planes), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, width: int = 4) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=width * n, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(f"<u{width}").ravel()
+
+
+def _piece(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    ids, sizes, hashes = zip(*parts)
+    ids, sizes = pa.concat_arrays(ids), np.concatenate(sizes)
+    vocabulary, places, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([len(places)], pa.int64()), pa.array([_packed(sizes)], pa.binary()),
+            pa.array([vocabulary[order].tobytes()], pa.binary()), pa.array([_packed(rank[places])], pa.binary()),
+        ],
+        names=["ids", "n_words", "sizes", "vocabulary", "places"],
+    )
 
 
-def _cells(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its own cell, the cell of the word before it (or of the text's start) and that of the pair."""
+def _piece_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, n = [], 0
+    for batch in batches:
+        for at, to, _, _, words in column_words(batch.column(1), lower=True):
+            parts.append((batch.column(0).slice(at, to - at), np.diff(words.first), words.hashes))
+            n += to - at + len(words.hashes)
+            if n >= PIECE_WORDS:
+                yield _piece(parts)
+                parts, n = [], 0
+    if parts:
+        yield _piece(parts)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """Documents put together: their ids, numbers of words, different words and the place of each word among these."""
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(_piece_task, f"ids array<{docs.schema['doc_id'].dataType.simpleString()}>, n_words long, sizes binary, vocabulary binary, places binary")
+
+
+def _keys(piece: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each document, and for each word the keys of itself, its context and both (in three rows)."""
+    sizes = _unpacked(piece["sizes"], len(piece["ids"])).astype(np.int64)
+    hashes = np.frombuffer(piece["vocabulary"], dtype=np.uint64)[_unpacked(piece["places"], piece["n_words"])]
     before = np.empty_like(hashes)
     before[1:] = hashes[:-1]
-    before[first[:-1][first[:-1] < len(hashes)]] = _BEFORE
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _BEFORE
     pair = mix(hashes ^ (before * np.uint64(0x9E3779B97F4A7C15)))
-    cell = lambda values, n: (values & np.uint64(n - 1)).astype(np.int64)
-    return cell(hashes, WORD_CELLS), cell(before, WORD_CELLS), cell(pair, PAIR_CELLS)
-
+    return sizes, np.stack([(x & ~np.uint64(3)) | kind for x, kind in ((hashes, _WORD), (before, _CONTEXT), (pair, _PAIR))])
+
+
+def _start(shard: int, shards: int) -> int:
+    """The least key that a shard may have."""
+    return (shard << 64) // shards
+
+
+def _send(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The different keys of each piece in order, with their counts, cut into one range for each shard."""
+    starts = np.array([_start(k, shards) for k in range(shards)], dtype=np.uint64)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                piece = batch.slice(at, 1).to_pylist()[0]
+                keys, counts = np.unique(_keys(piece)[1], return_counts=True)
+                cuts = [*np.searchsorted(keys, starts), len(keys)]
+                held = [k for k in range(shards) if cuts[k] < cuts[k + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(held, pa.int32()), pa.array([piece["piece"]] * len(held), pa.int64()), pa.array([piece["wanted"]] * len(held), pa.bool_()),
+                        pa.array([cuts[k + 1] - cuts[k] for k in held], pa.int64()),
+                        # Keys in order travel as the steps between them, which have fewer bytes.
+                        pa.array([_packed(np.diff(keys[cuts[k] : cuts[k + 1]], prepend=starts[k]), 8) for k in held], pa.binary()),
+                        pa.array([_packed(counts[cuts[k] : cuts[k + 1]]) for k in held], pa.binary()),
+                    ],
+                    names=["shard", "piece", "wanted", "n", "steps", "counts"],
+                )
+
+    return task
+
+
+def _count(sent: pa.Table, shards: int) -> pa.Table:
+    """For each piece its keys' counts in wanted and in all documents; one more row has the number of different words."""
+    rows = sent.to_pylist()
+    start = np.uint64(_start(rows[0]["shard"], shards))
+    keys = [start + np.cumsum(_unpacked(row["steps"], row["n"], 8), dtype=np.uint64) for row in rows]
+    ends = np.cumsum([len(k) for k in keys])
+    different, places = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros((2, len(different)), dtype=np.int64)
+    for row, own, end in zip(rows, keys, ends):
+        totals[0 if row["wanted"] else 1, places[end - len(own) : end]] += _unpacked(row["counts"], len(own))
+    back = [(row, places[end - len(own) : end]) for row, own, end in zip(rows, keys, ends) if not row["wanted"]]
+    return pa.table(
+        {
+            "piece": pa.array([None, *(row["piece"] for row, _ in back)], pa.int64()), "shard": pa.array([rows[0]["shard"]] * (len(back) + 1), pa.int32()),
+            "n": pa.array([int((different & np.uint64(3) == _WORD).sum()), *(len(own) for _, own in back)], pa.int64()),
+            "wanted": pa.array([None, *(_packed(totals[0, own]) for _, own in back)], pa.binary()),
+            "every": pa.array([None, *(_packed(totals[1, own]) for _, own in back)], pa.binary()),
+        }
+    )
 
-def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task: words from cell 0, contexts after them, then pairs."""
-    counts = np.zeros(2 * WORD_CELLS + PAIR_CELLS, dtype=np.int64)
-    for batch in batches:
-        for *_, words in column_words(batch.column(0), lower=True):
-            for start, cells in zip((0, WORD_CELLS, 2 * WORD_CELLS), _cells(words.hashes, words.first)):
-                np.add.at(counts, cells + start, 1)
-    used = np.flatnonzero(counts)
-    for at in range(0, len(used), 100_000):
-        part = used[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], names=["cell", "n"])
 
+def losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+    """Bits of words after the ones before them, given their counts; rare contexts lean on the word's own frequency."""
+    alone = (word + 1.0) / (total + vocabulary)
+    return -np.log2((pair + SMOOTHING * alone) / (context + SMOOTHING))
 
-def count_words(texts: DataFrame) -> np.ndarray:
-    """Counts over all rows of the column ``text``; their number does not depend on the rows."""
-    found = texts.select("text").mapInArrow(_count_task, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * WORD_CELLS + PAIR_CELLS, dtype=np.float32)
-    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return counts
 
+def _score(wanted_words: int, every_words: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    # Both models rest on as many words, so that smoothing weighs the same in each.
+    scale = wanted_words / max(1, every_words)
+
+    def scored(pieces: pa.Table, counted: pa.Table) -> pa.Table:
+        piece = pieces.to_pylist()[0]
+        sizes, keys = _keys(piece)
+        _, places = np.unique(keys, return_inverse=True)
+        places, rows = places.reshape(keys.shape), counted.sort_by("shard").to_pylist()
+        held, found = np.flatnonzero(sizes), np.zeros((2, len(sizes)))
+        for k, (name, weight) in enumerate((("wanted", 1.0), ("every", scale))):
+            if len(held):
+                counts = np.concatenate([_unpacked(row[name], row["n"]) for row in rows]) * weight
+                bits = losses(*(counts[own] for own in places), wanted_words, vocabulary)
+                found[k, held] = np.add.reduceat(bits, (np.cumsum(sizes) - sizes)[held]) / sizes[held]
+        ids = pieces.column("ids").combine_chunks().flatten()
+        return pa.table({"doc_id": ids, "n_words": pa.array(sizes), "target_loss": pa.array(found[0]), "background_loss": pa.array(found[1])})
 
-def losses(counts: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Bits of each word after the one before it; rare contexts lean on the word's own frequency."""
-    total = counts[:WORD_CELLS].sum(dtype=np.float64)
-    alone = (counts[word] + 1.0) / (total + WORD_CELLS)
-    return -np.log2((counts[2 * WORD_CELLS + pair] + SMOOTHING * alone) / (counts[WORD_CELLS + before] + SMOOTHING))
+    return scored
 
 
 def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -71,29 +174,23 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     these three are null without words. Without wanted texts both models know nothing
     and all scores are 0.
     """
-    target, background = count_words(wanted), count_words(docs)
-    # Both models rest on as many words, so that smoothing weighs the same in each.
-    background *= target[:WORD_CELLS].sum(dtype=np.float64) / max(1.0, background[:WORD_CELLS].sum(dtype=np.float64))
-    shared = docs.sparkSession.sparkContext.broadcast((target, background.astype(np.float32)))
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        found = np.zeros((len(texts), 3))
-        for at, to, _, _, words in column_words(pa.Array.from_pandas(texts, type=pa.large_string()), lower=True):
-            n = np.diff(words.first)
-            held = np.flatnonzero(n)
-            found[at:to, 0] = n
-            if len(held):
-                cells = _cells(words.hashes, words.first)
-                for k, counts in enumerate(shared.value):
-                    found[at + held, k + 1] = np.add.reduceat(losses(counts, *cells), words.first[held]) / n[held]
-        return pd.DataFrame({"n_words": found[:, 0].astype(np.int64), "target_loss": found[:, 1], "background_loss": found[:, 2]})
-
-    worded = F.col("s.n_words") > 0
-    return docs.select("doc_id", scored("text").alias("s")).select(
-        "doc_id", "s.n_words", F.when(worded, F.col("s.target_loss")).alias("target_loss"),
-        F.when(worded, F.col("s.background_loss")).alias("background_loss"),
-        F.when(worded, F.col("s.target_loss") - F.col("s.background_loss")).alias("score"),
+    spark = docs.sparkSession
+    pieces = _pieces(docs).withColumn("wanted", F.lit(False)).union(_pieces(wanted).withColumn("wanted", F.lit(True)))
+    pieces = kept(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    words = {row.wanted: row.n for row in pieces.groupBy("wanted").agg(F.sum("n_words").alias("n")).collect()}
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(words.values()) // PIECE_WORDS)
+    sent = pieces.mapInArrow(_send(shards), "shard int, piece long, wanted boolean, n long, steps binary, counts binary")
+    counted = kept(sent.groupBy("shard").applyInArrow(lambda sent: _count(sent, shards), "piece long, shard int, n long, wanted binary, every binary"))
+    vocabulary = counted.where("piece is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    scored = _score(words.get(True, 0), words.get(False, 0), vocabulary)
+    found = pieces.where("not wanted").groupBy("piece").cogroup(counted.where("piece is not null").groupBy("piece")).applyInArrow(
+        scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, background_loss double"
+    )
+    worded = F.col("n_words") > 0
+    return found.select(
+        "doc_id", "n_words", F.when(worded, F.col("target_loss")).alias("target_loss"), F.when(worded, F.col("background_loss")).alias("background_loss"),
+        F.when(worded, F.col("target_loss") - F.col("background_loss")).alias("score"),
     )
 
 
