@@ -9,6 +9,8 @@ detected values; those that clash are drawn again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ NAME = r"\p{Lu}[\p{Ll}'-]{1,30}+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "secret": r"(?i:(?<=\b(?:password|secret|api_key|token) {0,1}[=:] {0,1}[\"']{0,1}))[^\s\"']{6,256}+",
+    "secret": r"(?i:(?<=\b(?:password|secret|api_key|token) {0,1}[=:] {0,1}[\"']{0,1}))[^\s\"']{6,}+",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
@@ -45,35 +47,46 @@ def _kind(value: Column) -> Column:
     )
 
 
+def _check_sum(number: Column, first: int = 0) -> Column:
+    """Sum of the digits from the back, of which every other one counts double; the last one does if ``first`` is 1."""
+    digits = F.reverse(F.split(F.regexp_replace(number, r"\D", ""), ""))
+    doubled = F.transform(digits, lambda d, at: F.when((at + first) % 2 == 0, d.cast("int")).otherwise(d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)))
+    return F.aggregate(doubled, F.lit(0), lambda total, d: total + d)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     """A value of the same form; ``attempt`` gives another one."""
-    drawn = lambda part, at, n: F.pmod(F.xxhash64(F.lit(key), F.lower(part), attempt, at), F.lit(n)).cast("int")
-    pick = lambda pool, part, at: F.substring(F.lit(pool), drawn(part, at, len(pool)) + 1, F.lit(1))
+    pick = lambda pool, seed, at: F.substring(F.lit(pool), F.pmod(F.xxhash64(seed, at), F.lit(len(pool))).cast("int") + 1, F.lit(1))
+    seed = lambda part: F.xxhash64(F.lit(key), F.lower(part), attempt)
 
     def replaced(part: Column, kept_front: Column, kept_back: Column, ending: Column) -> Column:
-        hexadecimal = part.rlike("^[0-9a-f]{16,}$")
-
-        def one(at: Column) -> Column:
-            char = F.substring(part, at, F.lit(1))
-            small = F.when(hexadecimal, pick("abcdef", part, at)).when(char.rlike(r"\p{IsCyrillic}"), pick(CYRILLIC, part, at)).otherwise(pick(LATIN, part, at))
-            last = F.when(char.rlike(r"\p{IsCyrillic}"), F.translate(ending, "ao", "ао")).otherwise(ending)
+        # All that concerns the whole part is computed once, so the work grows with its length only.
+        whole = F.struct(
+            seed(part).alias("seed"), part.rlike("^[0-9a-f]{16,}$").alias("hexadecimal"), kept_front.alias("front"), F.length(part).alias("length"),
+            (F.length(part) - kept_back).alias("back"), ending.alias("ending"),
+        )
+
+        def one(of: Column, char: Column, at: Column) -> Column:
+            small = F.when(of["hexadecimal"], pick("abcdef", of["seed"], at)).when(char.rlike(r"\p{IsCyrillic}"), pick(CYRILLIC, of["seed"], at)).otherwise(pick(LATIN, of["seed"], at))
+            last = F.when(char.rlike(r"\p{IsCyrillic}"), F.translate(of["ending"], "ao", "ао")).otherwise(of["ending"])
             return (
-                F.when((at <= kept_front) | (at > F.length(part) - kept_back), char).when(char.rlike(r"\d"), pick(DIGITS, part, at))
-                .when((at == F.length(part)) & ending.isNotNull(), last).when(char.rlike(r"\p{Lu}"), F.upper(small)).when(char.rlike(r"\p{L}"), small).otherwise(char)
+                F.when((at < of["front"]) | (at >= of["back"]), char).when(char.rlike(r"\d"), pick(DIGITS, of["seed"], at))
+                .when((at == of["length"] - 1) & of["ending"].isNotNull(), last).when(char.rlike(r"\p{Lu}"), F.upper(small)).when(char.rlike(r"\p{L}"), small).otherwise(char)
             )
 
-        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(part)), one), "")
+        return _bound(whole, lambda of: F.array_join(F.transform(F.split(part, ""), lambda char, at: one(of, char, at)), ""))
 
     none, nothing = F.lit(0), F.lit(None).cast("string")
     front = F.when(kind == "access_key", 4).when(kind == "card", 1).when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ -])|^\+\d", 0))).otherwise(0)
     back = F.when(kind == "email", F.length(F.substring_index(value, ".", -1)) + 1).otherwise(0)
     plain = replaced(value, front, back, nothing)
-    digits = F.regexp_replace(plain, r"\D", "")
-    doubled = lambda d: d * 2 - F.when(d > 4, 9).otherwise(0)
-    digit = lambda at: F.substring(digits, F.lit(at), F.lit(1)).cast("int")
-    total = sum((doubled(digit(at)) if at % 2 else digit(at) for at in range(1, 16)), F.lit(0))
-    card = F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), F.pmod(-total, F.lit(10)).cast("string"))
-    address = F.array_join(F.transform(F.split(value, r"\."), lambda part, at: (drawn(value, at, 254) + 1).cast("string")), ".")
+    card = _bound(plain, lambda drawn: F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), F.pmod(-_check_sum(F.substring(drawn, F.lit(1), F.length(drawn) - 1), 1), F.lit(10)).cast("string")))
+    address = F.array_join(F.transform(F.split(value, r"\."), lambda part, at: (F.pmod(F.xxhash64(seed(value), at), F.lit(254)) + 1).cast("string")), ".")
     # Each name is replaced by itself, so a person's later mention by surname alone still fits.
     names = F.split(value, " ")
     ending = F.when(kind == "woman", "a").otherwise("o")
