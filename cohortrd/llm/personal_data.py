@@ -23,7 +23,7 @@ NAME = r"\p{Lu}[\p{Ll}'-]{1,30}+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "secret": r"(?i:(?<=\b(?:password|secret|api_key|token) {0,1}[=:] {0,1}[\"']{0,1}))[^\s\"']{6,}+",
+    "secret": r"(?i:(?<=\b(?:password|secret|api_key|token) {0,1}[=:] {0,1}[\"']{0,1}))(?=[^\s\"'\p{L}\d]*+[\p{L}\d])[^\s\"']{6,}+",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
@@ -34,6 +34,7 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 # A text that no pattern can match has neither these characters nor one of these words.
 CHARACTERS, TITLES = "[0-9@=:]", ["Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "г-н", "г-жа"]
+DRAWS = 6
 DIGITS, LATIN, CYRILLIC = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
 
 
@@ -96,15 +97,29 @@ def _surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column
     return F.when(kind == "card", card).when(kind == "address", address).when(kind.isin("man", "woman"), named).otherwise(plain)
 
 
+def _longer(surrogate: Column, kind: Column, key: str, attempt: int) -> Column:
+    """``surrogate`` with one more character for every ``DRAWS`` attempts, for forms that have no free values left."""
+    more = lambda pool: F.concat(F.lit(""), *(
+        F.substring(F.lit(pool), F.pmod(F.xxhash64(F.lit(key), "value", F.lit(attempt), F.lit(-k)), F.lit(len(pool))).cast("int") + 1, F.lit(1))
+        for k in range(1, attempt // DRAWS + 1)
+    ))
+    return (
+        F.when(kind == "email", F.concat(more(LATIN), surrogate)).when(kind.isin("card", "phone", "address"), F.concat(surrogate, more(DIGITS)))
+        .otherwise(F.concat(surrogate, more(LATIN)))
+    )
+
+
 def surrogates(values: DataFrame, key: str) -> DataFrame:
     """``value`` and ``surrogate`` of all different rows of ``values``; no two surrogates, and no surrogate and value, are equal.
 
-    Of values that clash, the first in order keeps its surrogate; the others draw again.
+    Of values that clash, the first in order keeps its surrogate; the others draw again,
+    after some attempts with more characters than the value has.
     """
     open_, done, attempt = kept(values.select("value").distinct().withColumn("kind", _kind(F.col("value")))), None, 0
     taken = open_.select(F.col("value").alias("surrogate"))
     while True:
-        drawn = kept(open_.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), key, F.lit(attempt))))
+        surrogate = _surrogate(F.col("value"), F.col("kind"), key, F.lit(attempt))
+        drawn = kept(open_.withColumn("surrogate", _longer(surrogate, F.col("kind"), key, attempt)))
         first = drawn.groupBy("surrogate").agg(F.min("value").alias("value")).join(taken, "surrogate", "left_anti")
         settled = kept(first.select("value", "surrogate"))
         done = settled if done is None else done.unionByName(settled)
@@ -112,8 +127,6 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         if open_.isEmpty():
             return done
         taken, attempt = taken.union(settled.select("surrogate")), attempt + 1
-        if attempt > 50:
-            raise ValueError("some kinds of values have too few possible surrogates")
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
