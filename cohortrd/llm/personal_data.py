@@ -3,7 +3,8 @@
 Every detected value gets a keyed surrogate of its own kind: the same classes
 of characters at the same places, a valid check digit for cards, numbers up to 254 in addresses, and names
 of the same script with an ending usual for the person's gender. The same value always
-gets the same surrogate. Surrogates are checked against each other and against all
+gets the same surrogate, and a surname that follows a title somewhere in a text is replaced
+in all of that text. Surrogates are checked against each other and against all
 detected values; those that clash are drawn again.
 """
 
@@ -18,7 +19,13 @@ from ..sources.tables import read_table
 from .storage import kept
 
 MALE, FEMALE = r"Mr\.?|Herr|Monsieur|Señor|г-н", r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|г-жа"
-NAME = r"\p{Lu}[\p{Ll}'-]{1,30}+"
+# A word with its inner hyphens and apostrophes, but without a possessive ending.
+WORD = r"[\p{L}\p{M}]++(?:(?:-|['’](?!s(?!\p{L})))[\p{L}\p{M}]++)*+"
+INITIALS = r"(?:\p{Lu}\.-?)++"
+PARTICLES = r"(?:(?:van|von|vom|zu|zur|der|den|ter|de|del|della|di|da|dos|du|la|las|los|le|el|al|bin|ibn|y|e) )*+"
+NAME = rf"{PARTICLES}(?:{INITIALS}|(?=(?:[dl]['’])?\p{{Lu}}){WORD})"
+# A single capital after a name belongs to it only with a full stop or before one more name.
+NAMES = rf"{NAME}(?: (?!\p{{Lu}}(?![\p{{L}}\p{{M}}.'’-])(?! \p{{Lu}})|I ){NAME})*+"
 # Kinds in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
@@ -27,8 +34,8 @@ PATTERNS = {
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "man": rf"(?<![\p{{L}}])(?:{MALE}) {NAME}(?: {NAME})?",
-    "woman": rf"(?<![\p{{L}}])(?:{FEMALE}) {NAME}(?: {NAME})?",
+    "man": rf"(?<![\p{{L}}])(?:{MALE}) {NAMES}",
+    "woman": rf"(?<![\p{{L}}])(?:{FEMALE}) {NAMES}",
 }
 # The card pattern refers to its own group, so kinds before it must not capture.
 ANY = "|".join(PATTERNS.values())
@@ -91,8 +98,9 @@ def _surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column
     # Each name is replaced by itself, so a person's later mention by surname alone still fits.
     names = F.split(value, " ")
     ending = F.when(kind == "woman", "a").otherwise("o")
+    first_name = lambda name, at: (at == 1) & (F.size(names) >= 3) & ~name.contains(".")
     named = F.array_join(
-        F.transform(names, lambda name, at: F.when(at == 0, name).otherwise(replaced(name, none, none, F.when((at == 1) & (F.size(names) == 3), ending)))), " "
+        F.transform(names, lambda name, at: F.when((at == 0) | name.rlike(r"^\p{Ll}+$"), name).otherwise(replaced(name, none, none, F.when(first_name(name, at), ending)))), " "
     )
     return F.when(kind == "card", card).when(kind == "address", address).when(kind.isin("man", "woman"), named).otherwise(plain)
 
@@ -141,13 +149,27 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         suspect |= F.col("text").contains(title)
     found = texts.where(suspect).select("row", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where("size(found) > 0")
     placed = kept(found.dropDuplicates(["row"]).select("row", F.posexplode("found").alias("place", "value")))
-    replaced = placed.join(surrogates(placed, key), "value").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new")
+    drawn = placed.join(surrogates(placed, key), "value")
+    replaced = drawn.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
+    # The last name of each person, to be found again where it stands without a title.
+    last = lambda column: F.substring_index(column, " ", -1)
+    surnames = (
+        drawn.where(F.col("value").rlike(f"^(?:{MALE}|{FEMALE}) ") & last(F.col("value")).rlike(r"^[^.]{2,}$"))
+        .groupBy("row", last(F.col("value")).alias("name")).agg(F.min(last(F.col("surrogate"))).alias("other"))
+        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("name", "other"))).alias("surnames"))
     )
     between = F.split("text", ANY, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.col("new.surrogate"), lambda text, new: F.concat(text, F.coalesce(new, F.lit("")))), "")
-    return texts.join(replaced, "row", "left").select(
-        "doc_id", F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"), F.when(F.col("new").isNull(), F.col("text")).otherwise(rebuilt).alias("text")
+    words = F.transform(between, lambda text: F.regexp_extract_all(text, F.lit(rf"{WORD}|[^\p{{L}}\p{{M}}]++|."), F.lit(0)))
+    parts = F.when(F.col("surnames").isNull(), F.transform(between, lambda text: F.array(text))).otherwise(words)
+    renamed = lambda word: F.coalesce(F.element_at("surnames", word), word)
+    rebuilt = F.array_join(F.zip_with("parts", F.col("new.surrogate"), lambda part, new: F.concat(F.array_join(F.transform(part, renamed), ""), F.coalesce(new, F.lit("")))), "")
+    mentions = F.when(F.col("surnames").isNull(), 0).otherwise(F.size(F.filter(F.flatten("parts"), lambda word: F.element_at("surnames", word).isNotNull())))
+    return (
+        texts.join(replaced.join(surnames, "row", "left"), "row", "left").withColumn("parts", F.when(F.col("new").isNotNull(), parts))
+        .select(
+            "doc_id", F.when(F.col("new").isNull(), 0).otherwise(F.size("new") + mentions).alias("n_replaced"),
+            F.when(F.col("new").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
+        )
     )
 
 
