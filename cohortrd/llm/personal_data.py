@@ -26,13 +26,21 @@ PARTICLES = r"(?:(?:van|von|vom|zu|zur|der|den|ter|de|del|della|di|da|dos|du|la|
 NAME = rf"{PARTICLES}(?:{INITIALS}|(?=(?:[dl]['’])?\p{{Lu}}){WORD})"
 # A single capital after a name belongs to it only with a full stop or before one more name.
 NAMES = rf"{NAME}(?: (?!\p{{Lu}}(?![\p{{L}}\p{{M}}.'’-])(?! \p{{Lu}})|I ){NAME})*+"
+# A digit of a phone number with what may stand before it.
+DIGIT = r"(?:[ ./()-]{0,2}\d)"
+# With an area code in brackets, in groups of 3, 3 and 4 digits, or from a leading 0 on; dates are no phone numbers.
+NATIONAL = (
+    r"(?<![\w+.,/-])(?:\(0?[1-9]\d{1,3}\)(?:[ .-]?\d){6,8}|(?:1[ .-])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3}[ -])\d{4}"
+    r"|(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))0[1-9](?:[ ./-]?\d){7,9})(?![\d-])"
+)
+LABEL = r"(?i:\b(?:password|secret|api_key|token) {0,1}[=:] {0,1}[\"']{0,1})"
 # Kinds in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "secret": r"(?i:(?<=\b(?:password|secret|api_key|token) {0,1}[=:] {0,1}[\"']{0,1}))(?=[^\s\"'\p{L}\d]*+[\p{L}\d])[^\s\"']{6,}+",
-    "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
+    "secret": rf"(?<={LABEL})(?=[^\s\"'\p{{L}}\d]*+[\p{{L}}\d])[^\s\"']{{6,}}+",
+    "card": r"(?<![\d.-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{12,19})(?![\d-])",
+    "phone": rf"(?<![\w+])\+(?:1{DIGIT}{{10}}|3[34]{DIGIT}{{9}}|\d{DIGIT}{{4,14}})(?!\d)|{NATIONAL}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "man": rf"(?<![\p{{L}}])(?:{MALE}) {NAMES}",
     "woman": rf"(?<![\p{{L}}])(?:{FEMALE}) {NAMES}",
@@ -42,6 +50,7 @@ ANY = "|".join(PATTERNS.values())
 # A text that no pattern can match has neither these characters nor one of these words.
 CHARACTERS, TITLES = "[0-9@=:]", ["Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "г-н", "г-жа"]
 DRAWS = 6
+NUMBER = r"^\d(?:[ -]?\d){11,18}$"
 DIGITS, LATIN, CYRILLIC = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
 
 
@@ -49,8 +58,8 @@ def _kind(value: Column) -> Column:
     """The kind of a detected value, told from the value alone."""
     return (
         F.when(value.rlike(r"^[^\s@]+@[A-Za-z0-9.-]+$"), "email").when(value.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$"), "access_key")
-        .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card").when(value.rlike(r"^\+\d[\d ()-]+$"), "phone")
-        .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address").when(value.rlike(f"^(?:{FEMALE}) "), "woman")
+        .when(value.rlike(NUMBER), "card").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
+        .when(value.rlike(r"^[+(]?\d[\d ./()-]+$"), "phone").when(value.rlike(f"^(?:{FEMALE}) "), "woman")
         .when(value.rlike(f"^(?:{MALE}) "), "man").otherwise("secret")
     )
 
@@ -62,6 +71,15 @@ def _check_sum(number: Column, first: int = 0) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d)
 
 
+def _detected(found: Column, labelled: Column) -> Column:
+    """The part of a match that is personal: unless labelled as a secret, a number of other than 16 digits needs a valid check digit."""
+    length, valid = F.length(F.regexp_replace(found, r"\D", "")), _check_sum(found) % 10 == 0
+    return (
+        F.when(~found.rlike(NUMBER) | (length == 16) | labelled | valid, found)
+        .when(found.rlike(r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}$"), F.substring(found, 1, 19))
+    )
+
+
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
@@ -90,7 +108,7 @@ def _surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column
         return _bound(whole, lambda of: F.array_join(F.transform(F.split(part, ""), lambda char, at: one(of, char, at)), ""))
 
     none, nothing = F.lit(0), F.lit(None).cast("string")
-    front = F.when(kind == "access_key", 4).when(kind == "card", 1).when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ -])|^\+\d", 0))).otherwise(0)
+    front = F.when(kind == "access_key", 4).when(kind == "card", 1).when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^\(?0", 0))).otherwise(0)
     back = F.when(kind == "email", F.length(F.substring_index(value, ".", -1)) + 1).otherwise(0)
     plain = replaced(value, front, back, nothing)
     card = _bound(plain, lambda drawn: F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), F.pmod(-_check_sum(F.substring(drawn, F.lit(1), F.length(drawn) - 1), 1), F.lit(10)).cast("string")))
@@ -147,10 +165,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     suspect = F.col("text").rlike(CHARACTERS)
     for title in TITLES:
         suspect |= F.col("text").contains(title)
-    found = texts.where(suspect).select("row", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where("size(found) > 0")
-    placed = kept(found.dropDuplicates(["row"]).select("row", F.posexplode("found").alias("place", "value")))
-    drawn = placed.join(surrogates(placed, key), "value")
-    replaced = drawn.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
+    found = texts.where(suspect).select("row", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where("size(found) > 0")
+    # A secret may look like a number; only what stands before tells them apart.
+    numbers = F.exists("found", lambda value: value.rlike(NUMBER))
+    labelled = F.when(numbers, F.transform(F.split("text", ANY, -1), lambda before: before.rlike(f"{LABEL}$")))
+    placed = found.withColumn("labelled", labelled).drop("text").dropDuplicates(["row"]).select("row", "labelled", F.posexplode("found").alias("place", "found"))
+    placed = kept(placed.select("row", "place", "found", _detected(F.col("found"), F.coalesce(F.get("labelled", "place"), F.lit(False))).alias("value")))
+    drawn = placed.where("value is not null").join(surrogates(placed.where("value is not null"), key), "value")
+    # What turned out to be another number, or to follow a card's, stays.
+    rest = F.expr("substring(found, length(value) + 1)")
+    every = drawn.select("row", "place", F.concat("surrogate", rest).alias("surrogate"), F.lit(1).alias("n")).union(
+        placed.where("value is null").select("row", "place", "found", F.lit(0))
+    )
+    replaced = every.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"), F.sum("n").cast("int").alias("n"))
     # The last name of each person, to be found again where it stands without a title.
     last = lambda column: F.substring_index(column, " ", -1)
     surnames = (
@@ -167,7 +194,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     return (
         texts.join(replaced.join(surnames, "row", "left"), "row", "left").withColumn("parts", F.when(F.col("new").isNotNull(), parts))
         .select(
-            "doc_id", F.when(F.col("new").isNull(), 0).otherwise(F.size("new") + mentions).alias("n_replaced"),
+            "doc_id", F.when(F.col("new").isNull(), 0).otherwise(F.col("n") + mentions).alias("n_replaced"),
             F.when(F.col("new").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
         )
     )
