@@ -48,7 +48,7 @@ PATTERNS = {
 # The card pattern refers to its own group, so kinds before it must not capture.
 ANY = "|".join(PATTERNS.values())
 # A text that no pattern can match has neither these characters nor one of these words.
-CHARACTERS, TITLES = "[0-9@=:]", ["Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "г-н", "г-жа"]
+CHARACTERS, TITLES = "[0-9@=:]", ["Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "г-н", "г-жа", "AKIA", "ASIA"]
 DRAWS = 6
 NUMBER = r"^\d(?:[ -]?\d){11,18}$"
 DIGITS, LATIN, CYRILLIC = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
