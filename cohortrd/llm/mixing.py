@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -22,6 +22,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 RANGES = 1024
 
 
+def _size(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], repeats: int) -> DataFrame:
     """Target words of each source, given ``source`` and ``source_size``.
 
@@ -51,7 +55,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3,
     needed and get the whole copies only. Repeated rows count as documents of their own.
     The same rows and ``seed`` give the same mix.
     """
-    sized = kept(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    sized = kept(docs.select("doc_id", "source", _size(F.col("text")).alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = kept(
@@ -93,9 +97,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3,
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; rows without words go."""
-    copies = mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long"))))
+    """``docs`` with each row as often as the mix takes it; rows without words go.
+
+    Rows with a null ``doc_id`` are told apart by source and size; of those that agree in
+    both, as many are taken, and as often, as the mix says.
+    """
+    taken = mix(docs)
+    copies = taken.where("taken > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    known = docs.join(copies, "doc_id").select(*docs.columns, "_copies")
+    alike = Window.partitionBy("_source", "_size")
+    nameless = docs.where("doc_id is null").withColumn("_source", F.col("source")).withColumn("_size", _size(F.col("text")))
+    nameless = nameless.withColumn("_place", F.row_number().over(alike.orderBy(F.xxhash64("text"))))
+    own = taken.where("doc_id is null").select(F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies"))
+    own = own.withColumn("_place", F.row_number().over(alike.orderBy(F.desc("_copies")))).where("_size > 0 and _copies > 0")
+    own = own.select(F.col("_source").alias("_of"), "_size", "_place", "_copies")
+    found = nameless.join(own, ["_size", "_place"]).where(F.col("_source").eqNullSafe(F.col("_of"))).select(*docs.columns, "_copies")
+    repeated = known.unionByName(found).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long"))))
     return repeated.select(*docs.columns)
 
 
