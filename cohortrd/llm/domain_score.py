@@ -101,25 +101,31 @@ def _send(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         for batch in batches:
             for at in range(batch.num_rows):
                 piece = batch.slice(at, 1).to_pylist()[0]
-                keys, counts = np.unique(_keys(piece)[1], return_counts=True)
+                sizes, found = _keys(piece)
+                keys, counts = np.unique(found, return_counts=True)
+                chosen = np.zeros(len(sizes), dtype=bool)
+                chosen[piece["chosen"] or []] = True
+                own, n = np.unique(found[:, np.repeat(chosen, sizes)], return_counts=True)
+                wanted = np.zeros_like(counts)
+                wanted[np.searchsorted(keys, own)] = n
                 cuts = [*np.searchsorted(keys, starts), len(keys)]
                 held = [k for k in range(shards) if cuts[k] < cuts[k + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(held, pa.int32()), pa.array([piece["piece"]] * len(held), pa.int64()), pa.array([piece["wanted"]] * len(held), pa.bool_()),
+                        pa.array(held, pa.int32()), pa.array([piece["piece"]] * len(held), pa.int64()),
                         pa.array([cuts[k + 1] - cuts[k] for k in held], pa.int64()),
                         # Keys in order travel as the steps between them, which have fewer bytes.
                         pa.array([_packed(np.diff(keys[cuts[k] : cuts[k + 1]], prepend=starts[k]), 8) for k in held], pa.binary()),
-                        pa.array([_packed(counts[cuts[k] : cuts[k + 1]]) for k in held], pa.binary()),
+                        *(pa.array([_packed(x[cuts[k] : cuts[k + 1]]) for k in held], pa.binary()) for x in (wanted, counts)),
                     ],
-                    names=["shard", "piece", "wanted", "n", "steps", "counts"],
+                    names=["shard", "piece", "n", "steps", "wanted", "every"],
                 )
 
     return task
 
 
 def _count(sent: pa.Table, shards: int) -> pa.Table:
-    """For each piece its keys' counts in wanted and in all documents; one more row has the number of different words."""
+    """For each piece its keys' counts in wanted and in all documents; one more row has the numbers of different and of wanted words."""
     rows = sent.to_pylist()
     start = np.uint64(_start(rows[0]["shard"], shards))
     keys = [start + np.cumsum(_unpacked(row["steps"], row["n"], 8), dtype=np.uint64) for row in rows]
@@ -127,12 +133,15 @@ def _count(sent: pa.Table, shards: int) -> pa.Table:
     different, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.zeros((2, len(different)), dtype=np.int64)
     for row, own, end in zip(rows, keys, ends):
-        totals[0 if row["wanted"] else 1, places[end - len(own) : end]] += _unpacked(row["counts"], len(own))
-    back = [(row, places[end - len(own) : end]) for row, own, end in zip(rows, keys, ends) if not row["wanted"]]
+        for total, name in zip(totals, ("wanted", "every")):
+            total[places[end - len(own) : end]] += _unpacked(row[name], len(own))
+    back = [(row, places[end - len(own) : end]) for row, own, end in zip(rows, keys, ends)]
+    words = different & np.uint64(3) == _WORD
     return pa.table(
         {
             "piece": pa.array([None, *(row["piece"] for row, _ in back)], pa.int64()), "shard": pa.array([rows[0]["shard"]] * (len(back) + 1), pa.int32()),
-            "n": pa.array([int((different & np.uint64(3) == _WORD).sum()), *(len(own) for _, own in back)], pa.int64()),
+            "n": pa.array([int(words.sum()), *(len(own) for _, own in back)], pa.int64()),
+            "wanted_words": pa.array([int(totals[0, words].sum()), *(0 for _ in back)], pa.int64()),
             "wanted": pa.array([None, *(_packed(totals[0, own]) for _, own in back)], pa.binary()),
             "every": pa.array([None, *(_packed(totals[1, own]) for _, own in back)], pa.binary()),
         }
@@ -169,22 +178,24 @@ def _score(wanted_words: int, every_words: int, vocabulary: int) -> Callable[[pa
 def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cross-entropy difference of every row of ``docs`` (``doc_id``, ``text``).
 
-    ``wanted`` holds texts of the wanted kind. Returns ``doc_id``, ``n_words``,
+    ``wanted`` holds the ``doc_id`` of those of the wanted kind. Returns ``doc_id``, ``n_words``,
     ``target_loss`` and ``background_loss`` (bits a word) and ``score``, their difference;
     these three are null without words. Without wanted texts both models know nothing
     and all scores are 0.
     """
     spark = docs.sparkSession
-    pieces = _pieces(docs).withColumn("wanted", F.lit(False)).union(_pieces(wanted).withColumn("wanted", F.lit(True)))
-    pieces = kept(pieces.withColumn("piece", F.monotonically_increasing_id()))
-    words = {row.wanted: row.n for row in pieces.groupBy("wanted").agg(F.sum("n_words").alias("n")).collect()}
-    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(words.values()) // PIECE_WORDS)
-    sent = pieces.mapInArrow(_send(shards), "shard int, piece long, wanted boolean, n long, steps binary, counts binary")
-    counted = kept(sent.groupBy("shard").applyInArrow(lambda sent: _count(sent, shards), "piece long, shard int, n long, wanted binary, every binary"))
-    vocabulary = counted.where("piece is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    scored = _score(words.get(True, 0), words.get(False, 0), vocabulary)
-    found = pieces.where("not wanted").groupBy("piece").cogroup(counted.where("piece is not null").groupBy("piece")).applyInArrow(
+    pieces = kept(_pieces(docs).withColumn("piece", F.monotonically_increasing_id()))
+    words = pieces.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    # Only ids are joined, so no text is exchanged.
+    chosen = pieces.select("piece", F.posexplode("ids").alias("place", "doc_id")).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    chosen = chosen.groupBy("piece").agg(F.collect_list("place").alias("chosen"))
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), words // PIECE_WORDS)
+    sent = pieces.join(chosen, "piece", "left").mapInArrow(_send(shards), "shard int, piece long, n long, steps binary, wanted binary, every binary")
+    counted = kept(sent.groupBy("shard").applyInArrow(lambda sent: _count(sent, shards), "piece long, shard int, n long, wanted_words long, wanted binary, every binary"))
+    vocabulary, wanted_words = counted.where("piece is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("wanted_words"), F.lit(0))).first()
+
+    scored = _score(wanted_words, words, vocabulary)
+    found = pieces.groupBy("piece").cogroup(counted.where("piece is not null").groupBy("piece")).applyInArrow(
         scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, background_loss double"
     )
     worded = F.col("n_words") > 0
@@ -198,4 +209,4 @@ def documents_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each row of ``documents`` resembles those labelled as of good quality."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+    return score_documents(docs, good)
