@@ -31,6 +31,8 @@ from .storage import kept, written
 from .words import pieces, text_bytes
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# Texts are aligned in runs of about so many bytes, which bounds the memory for their tokens.
+PIECE_BYTES = 1 << 18
 # At most so many counts are sent to every worker.
 FREQUENT = 2_000_000
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -133,7 +135,7 @@ def _align_batches(models):
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
-            for at, to in pieces(offsets):
+            for at, to in pieces(offsets, PIECE_BYTES):
                 texts = batch.column(1).slice(at, to - at).to_pylist()
                 filled = [k for k, t in enumerate(texts) if t]
                 a, b = (side.encode([texts[k] for k in filled]) for side in (side_a, side_b))
