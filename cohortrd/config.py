@@ -133,6 +133,9 @@ FLAG_COLUMNS = {
     "MATERNAL_CARE_ABNORMALITIES_OF_CERVIX": "maternal_cervix_flag",
 }
 
+# Patient id that stands for "not known" in the hospital records.
+PLACEHOLDER_ID = "9000000009"
+
 # Financial years covered by the episode extract (2009 = April 2009 to March 2010).
 EXTRACT_YEARS = tuple(range(2009, 2024))
 

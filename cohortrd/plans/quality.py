@@ -9,11 +9,13 @@ aggregation keyed first by (group, value), which spreads a hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EXTRACT_YEARS
-from ..functions.dates import financial_year, parse_date_text
+from ..functions.dates import age_in_years, financial_year, parse_date_text
 from ..sources.episodes import SETTINGS, blank_id, load_settings, raw_with_setting
 from ..sources.tables import read_table
 from . import common
@@ -134,3 +136,50 @@ def provider_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("cervical_dysplasia_flag").cast("long").alias("dysplasia_episodes"),
         F.sum("cervical_cancer_flag").cast("long").alias("cancer_episodes"),
     )
+
+
+@dataclass(frozen=True)
+class Conflict:
+    """A way in which a linked hospital record can contradict the person: when it can be judged, and when it does."""
+
+    name: str
+    checked: Column
+    conflicting: Column
+
+
+def linkage_conflicts() -> list[Conflict]:
+    start, birth, death = F.col("start_date"), F.col("birth_date"), F.col("dod_deaths")
+    age = F.floor(age_in_years(start, birth))
+    return [
+        Conflict("sex", F.col("sex").isin("1", "2") & F.col("sex_census").isNotNull(), F.col("sex") != F.col("sex_census")),
+        Conflict("age", F.col("startage").isNotNull() & age.isNotNull(), F.abs(F.col("startage") - age) > 1),
+        Conflict("before_birth", start.isNotNull() & birth.isNotNull(), start < birth),
+        Conflict("after_death", start.isNotNull() & death.isNotNull(), start > death),
+    ]
+
+
+def linkage_conflict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of linked hospital records that contradict the census person, per setting, year and kind.
+
+    Such records are likely false links. A record is judged only where all values that
+    are compared are present; sex and age are recorded for inpatients alone. Records that agree in
+    everything compared are counted before the join, so an id with very many of them
+    reaches it as few rows.
+    """
+    records = None
+    for s in SETTINGS.values():
+        raw = read_table(spark, data_dir, s.table)
+        own = {c: F.col(c) if s.code == "APC" else F.lit(None).cast(t) for c, t in (("sex", "string"), ("startage", "int"))}
+        part = raw.select(F.lit(s.code).alias("setting"), "fyear", F.col("newnhsno").alias("final_nhs_number"), F.col(s.start).alias("start_date"), *[v.alias(c) for c, v in own.items()])
+        records = part if records is None else records.unionByName(part)
+    persons = common.census(spark, data_dir).select("final_nhs_number", "sex_census", "dod_deaths", parse_date_text("dob_census").alias("birth_date"))
+    linked = records.groupBy(*records.columns).agg(F.count("*").alias("n")).join(persons, "final_nhs_number")
+    judged = F.array(*[
+        F.struct(F.lit(c.name).alias("conflict"), c.checked.alias("checked"), c.conflicting.alias("conflicting")) for c in linkage_conflicts()
+    ])
+    return (
+        linked.select("setting", "fyear", "n", F.explode(judged).alias("j")).where("j.checked")
+        .groupBy("setting", "fyear", "j.conflict")
+        .agg(F.sum("n").alias("checked"), F.sum(F.when(F.col("j.conflicting"), F.col("n")).otherwise(0)).alias("conflicting"))
+        .withColumn("share", F.col("conflicting") / F.col("checked"))
+    )

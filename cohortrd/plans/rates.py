@@ -34,9 +34,9 @@ def interval_rates(
     return rates_by(common.select_persons(spark, data_dir, comparison, persons), [interval], digits=digits)
 
 
-def _save_rates(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _save_rates(spark: SparkSession, df: DataFrame, name: str, interval: str) -> DataFrame:
     written = datasets.replace_dataset(df, output_path(spark, name))
-    datasets.write_csv(written, output_path(spark, name + "_csv"))
+    datasets.write_csv(written, output_path(spark, name + "_csv"), order_by=interval)
     return written
 
 
@@ -46,7 +46,7 @@ def monthly_outcome_rates(
 ) -> DataFrame:
     """Rates per birth month (rounded half to even), saved as a table and a headed CSV."""
     df = interval_rates(spark, data_dir, MONTH, comparison, digits=2, persons=persons)
-    return _save_rates(spark, df, name or f"rates_month_{comparison}")
+    return _save_rates(spark, df, name or f"rates_month_{comparison}", MONTH)
 
 
 def quarterly_outcome_rates(
@@ -55,7 +55,7 @@ def quarterly_outcome_rates(
 ) -> DataFrame:
     """Rates per birth quarter (rounded half to even), saved as a table and a headed CSV."""
     df = interval_rates(spark, data_dir, QUARTER, comparison, digits=2, persons=persons)
-    return _save_rates(spark, df, name or f"rates_quarter_{comparison}")
+    return _save_rates(spark, df, name or f"rates_quarter_{comparison}", QUARTER)
 
 
 def academic_year_outcome_rates(spark: SparkSession, data_dir: str, comparison: str = DEFAULT_COMPARISON) -> DataFrame:

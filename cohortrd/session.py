@@ -28,6 +28,12 @@ def input_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, wherever Spark reads it from, and its path object there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark).rstrip("/"), *parts])
 

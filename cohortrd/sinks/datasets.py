@@ -1,67 +1,147 @@
-"""Writing outputs as path-addressed datasets.
+"""Saving results under names.
 
-Each write goes to a new version folder inside the dataset's folder and becomes the
-current version only when it is complete. So a stop inside a write loses nothing, and
-results read from an earlier version stay readable. Small result tables are also
-written as headed CSV in one file.
+Each save goes to a new version folder inside the data set's folder and counts only when
+it is complete, so a stop inside a write loses nothing and a result read before stays
+readable. A table of the data set's name then shows the new version: ``spark.table(name)``
+and SQL read the latest result. Where the session's catalogue is not kept between sessions,
+:func:`register_saved` makes the names of earlier sessions readable again.
+
+The version before the current one is kept for jobs that still read it. Older ones are
+removed if this process wrote them; those of other processes are left to the storage's
+own retention rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
+import re
 import uuid
+from collections import defaultdict
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import file_system, output_root
+
+COMPLETE = "_complete"
+_own_versions: dict[str, list[str]] = defaultdict(list)
 
 
 def new_version(path: str) -> str:
-    """A folder for the next version of the dataset at ``path``; later ones sort last."""
-    return f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    """A folder for the next version of the data set at ``path``."""
+    version = f"{path}/version-{uuid.uuid4().hex}"
+    _own_versions[path].append(version)
+    return version
 
 
 def commit_version(spark: SparkSession, path: str, version: str) -> None:
-    """Make a completely written ``version`` the current one."""
-    name = version.rsplit("/", 1)[1]
-    append_dataset(spark.createDataFrame([(name,)], "version string").coalesce(1), f"{path}/_versions")
+    """Make a completely written ``version`` the current one, and remove this process's versions before the last."""
+    files, marker = file_system(spark, f"{version}/{COMPLETE}")
+    files.create(marker, True).close()
+    own = _own_versions[path]
+    own.remove(version)
+    own.append(version)
+    for old in own[:-2]:
+        if _is_complete(spark, old):
+            files.delete(file_system(spark, old)[1], True)
+            own.remove(old)
+
+
+def _is_complete(spark: SparkSession, version: str) -> bool:
+    files, marker = file_system(spark, f"{version}/{COMPLETE}")
+    return files.exists(marker)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the current version, or None before the first."""
-    try:
-        versions = spark.read.parquet(f"{path}/_versions")
-    except AnalysisException:
+    """Folder of the version completed last, or None before the first."""
+    files, pattern = file_system(spark, f"{path}/version-*/{COMPLETE}")
+    found = files.globStatus(pattern) or []
+    if not len(found):
         return None
-    return f"{path}/{versions.agg(F.max('version')).first()[0]}"
+    # The catalogue's version wins among those completed in the same millisecond: it was registered last.
+    shown = _registered(spark, table_name(spark, path))
+    latest = max(found, key=lambda f: (f.getModificationTime(), f.getPath().getParent().toString() == shown))
+    return latest.getPath().getParent().toString()
 
 
-def current_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def table_name(spark: SparkSession, path: str) -> str:
+    """The table that shows the data set at ``path``: its place under the output folder, with ``_`` for other characters."""
+    root = output_root(spark).rstrip("/") + "/"
+    return re.sub(r"\W+", "_", path.removeprefix(root) if path.startswith(root) else path.rstrip("/").rsplit("/", 1)[-1]).lower()
+
+
+def _registered(spark: SparkSession, name: str) -> str | None:
+    """Location of the table ``name``, or None where there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").where("col_name in ('Location', 'Type')").collect()
+    about = {r.col_name: r.data_type for r in rows}
+    if about.get("Type") != "EXTERNAL":
+        raise ValueError(f"{name} is a table or view that was not saved by this library")
+    return about["Location"]
+
+
+def register(spark: SparkSession, name: str, version: str, schema: T.StructType | None, fmt: str = "parquet") -> None:
+    """Let the table ``name`` show ``version``. Only a table whose files this library wrote is replaced.
+
+    Without a ``schema``, columns and partitions are taken from the files."""
+    location = _registered(spark, name)
+    if location is not None:
+        if "/version-" not in location:
+            raise ValueError(f"{name} is a table that was not saved by this library")
+        # The files of an external table stay.
+        spark.sql(f"DROP TABLE `{name}`")
+    options = {"header": "true", "inferSchema": "true"} if fmt == "csv" else {}
+    spark.catalog.createTable(name, path=version, source=fmt, schema=schema, **options)
+    if schema is None:
+        spark.catalog.recoverPartitions(name)
+
+
+def register_saved(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
+    """Make the current version of the data set at ``path`` readable by its table name, which is returned."""
+    name = table_name(spark, path)
+    register(spark, name, _needed_version(spark, path), current_dataset(spark, path, fmt).schema, fmt)
+    return name
+
+
+def _needed_version(spark: SparkSession, path: str) -> str:
     version = current_version(spark, path)
     if version is None:
-        raise FileNotFoundError(f"nothing has been written to {path}")
-    return spark.read.format(fmt).load(version)
+        raise FileNotFoundError(f"nothing has been saved to {path}")
+    return version
+
 
+def current_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).option("header", True).load(_needed_version(spark, path))
 
-def replace_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as the current version of the dataset at ``path``; return the written data."""
-    version = new_version(path)
-    df.write.format(fmt).save(version)
-    commit_version(df.sparkSession, path, version)
-    return df.sparkSession.read.format(fmt).load(version)
+
+def replace_dataset(df: DataFrame, path: str) -> DataFrame:
+    """Save ``df`` as the current version of the data set at ``path``; return the saved rows."""
+    spark, version = df.sparkSession, new_version(path)
+    df.write.parquet(version)
+    commit_version(spark, path, version)
+    register(spark, table_name(spark, path), version, df.schema)
+    return spark.read.schema(df.schema).parquet(version)
 
 
 def append_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a small result table as headed CSV, in one file or one for each value of ``partition_by``."""
-    version = new_version(path)
-    out = df.coalesce(1).write.option("header", True)
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None, order_by: str | None = None) -> None:
+    """Save a small result table as headed CSV, in one file or one for each value of ``partition_by``.
+
+    Rows are in rising order of ``order_by``, nulls last.
+    """
+    spark, version = df.sparkSession, new_version(path)
+    out = df.coalesce(1)
+    if order_by:
+        out = out.sortWithinPartitions(F.asc_nulls_last(order_by))
+    out = out.write.option("header", True)
     (out.partitionBy(partition_by) if partition_by else out).csv(version)
-    commit_version(df.sparkSession, path, version)
+    commit_version(spark, path, version)
+    register(spark, table_name(spark, path), version, None if partition_by else df.schema, "csv")
 
 
 def suffixed(name: str, run_date: dt.date | str | None = None) -> str:

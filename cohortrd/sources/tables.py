@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import file_system
+
 CENSUS = "census_deaths"
 APC = "apc_episodes"
 OP = "op_appointments"
@@ -34,8 +36,13 @@ def input_state(spark: SparkSession, data_dir: str, names: Sequence[str] = STUDY
     """A short key of the tables' files, with their sizes and times of change."""
     files = []
     for name in names:
-        file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
-        files += sorted(map(str, read_table(spark, data_dir, name).select(*file).distinct().collect()))
+        system, place = file_system(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        listed = system.listFiles(place, True)
+        found = []
+        while listed.hasNext():
+            file = listed.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        files += sorted(found)
     return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
 
 

@@ -14,41 +14,23 @@ from cohortrd.functions.dates import parse_date_text
 from cohortrd.operators.linkage import in_follow_up
 from cohortrd.plans import extract, persons
 
-
-def _write_tables(spark, src_dir, census_rows, apc_rows, op_rows):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in ("diagnosis_code_list", "cancer_codes", "cohort_uptake", "ae_attendances"):
-        spark.read.parquet(f"{src_dir}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
-    for name, rows in (("census_deaths", census_rows), ("apc_episodes", apc_rows), ("op_appointments", op_rows)):
-        schema = spark.read.parquet(f"{src_dir}/{name}.parquet").schema
-        full = [{f.name: r.get(f.name) for f in schema.fields} for r in rows]
-        spark.createDataFrame(full, schema).write.parquet(f"{out}/{name}.parquet")
-    return out
-
-
-def _person(pid, dob, **kw):
-    base = dict(final_nhs_number=pid, dob_census=dob, sex_census="2", region_code_census="E12000001",
-                uresindpuk11_census="1", cen_pr_flag="1")
-    if dob and len(dob) >= 10 and dob[:4].isdigit():
-        base.update(dob_year_census=int(dob[:4]), dob_month_census=int(dob[5:7]), dob_day_census=int(dob[8:10]))
-    base.update(kw)
-    return base
+from .helpers import person, write_tables
 
 
 @pytest.fixture(scope="module")
 def edge_dir(spark):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     census = [
-        _person("0000000001", "1987-09-01 00:00:00"),               # first day of the window
-        _person("0000000002", "1992-08-31"),                        # last day of the window
-        _person("0000000003", "1987-08-31T00:00:00.000"),           # one day before it
-        _person("0000000004", None),                                # no birth date
-        _person("0000000005", "not a date"),                        # unreadable
-        _person("0000000006", "1990-01-01 00:00:00", dod_deaths=dt.date(2012, 1, 1), ageinyrs_deaths=22),
-        _person("0000000007", "1990-01-01 00:00:00", dod_deaths=dt.date(2015, 6, 1), ageinyrs_deaths=25,
+        person("0000000001", "1987-09-01 00:00:00"),               # first day of the window
+        person("0000000002", "1992-08-31"),                        # last day of the window
+        person("0000000003", "1987-08-31T00:00:00.000"),           # one day before it
+        person("0000000004", None),                                # no birth date
+        person("0000000005", "not a date"),                        # unreadable
+        person("0000000006", "1990-01-01 00:00:00", dod_deaths=dt.date(2012, 1, 1), ageinyrs_deaths=22),
+        person("0000000007", "1990-01-01 00:00:00", dod_deaths=dt.date(2015, 6, 1), ageinyrs_deaths=25,
                 fic10und_deaths="c539", fic10men3_deaths="C210"),
-        _person("0000000008", "1990-01-01 00:00:00", sex_census="1"),
-        _person("0000000009", "1990-01-01 00:00:00", region_code_census="W15000001"),
+        person("0000000008", "1990-01-01 00:00:00", sex_census="1"),
+        person("0000000009", "1990-01-01 00:00:00", region_code_census="W15000001"),
     ]
     apc = [
         dict(newnhsno="0000000001", epikey="1", fyear=2015, epistart=dt.date(2015, 1, 1), epiend=dt.date(2015, 1, 2),
@@ -65,7 +47,7 @@ def edge_dir(spark):
              diag_4_01="N871-"),
         dict(newnhsno=None, attendkey="7", fyear=2016, apptdate=dt.date(2016, 5, 1), procode="RAB"),
     ]
-    return _write_tables(spark, src, census, apc, op)
+    return write_tables(spark, src, census, apc, op)
 
 
 def test_population_edges(spark, edge_dir):

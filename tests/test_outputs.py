@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortrd.operators.bandwidth import select_bandwidth
 from cohortrd.plans import discontinuity, extract, quality, rates
+from cohortrd.session import output_path
 from cohortrd.sinks import datasets
 from cohortrd.sources.tables import STUDY_TABLES, read_table
 
@@ -33,6 +34,15 @@ def test_unfinished_version_is_not_current(spark):
     assert datasets.current_dataset(spark, path).count() == 3
 
 
+def test_names_show_the_latest_version_and_old_ones_go(spark):
+    path = output_path(spark, "nested/kept")
+    first, second = (datasets.replace_dataset(spark.range(n), path) for n in (3, 5))
+    assert (first.count(), second.count(), spark.table("nested_kept").count()) == (3, 5, 5)
+    third = datasets.replace_dataset(spark.range(7).withColumnRenamed("id", "other"), path)
+    assert spark.table("nested_kept").columns == third.columns == ["other"] and second.count() == 5
+    assert len(os.listdir(path.removeprefix("file:"))) == 2
+
+
 def test_year_by_year_extract_notices_added_episodes(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in STUDY_TABLES:
