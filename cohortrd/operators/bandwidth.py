@@ -1,304 +1,222 @@
-"""MSE-optimal bandwidth for local-linear discontinuity fits on cells.
-
-The selector follows the published procedure of Calonico, Cattaneo and
-Titiunik (2014) with the regularisation term and staged pilot, bias and main
-bandwidths of Calonico, Cattaneo and Farrell (2020), one common bandwidth for
-both sides ("mserd"), uniform kernel, cell weights, nearest-neighbour
-variance with three matches:
-
-1. pilot ``c = 1.843 · min(sd(x), IQR(x)/1.349) · N^(-1/5)``, capped by the
-   largest distance from the cut-off to the data;
-2. ``d``: third-order fit (bias from a fourth-order fit on each whole side);
-3. ``b``: second-order bandwidth for the bias of the local-linear fit;
-4. ``h``: the local-linear bandwidth,
-
-each as ``(V / (B² + R))^(1/(2o+3))`` from the stage's variance constant
-``V``, bias constant ``B`` and regularisation ``R``. For a fuzzy design the
-constants are those of the ratio estimator; when uptake does not vary on a
-side (perfect compliance) the sharp-design bandwidth is used.
-
-The cells of one fit are few (one per value of the running variable, e.g. a
-month), so Spark groups the cells of every fit and each group's selection
-runs as one task with NumPy; the grouping bounds the work per task by the
-number of running-variable values, never by the number of persons.
+"""MSE-optimal bandwidths and robust bias correction for local-linear discontinuity fits on cells.
+
+Every quantity needed is a coefficient of a local polynomial on one side of the cut-off,
+and such a coefficient is a weighted sum of the cells' outcomes. So one function,
+:meth:`Side.weights`, gives the weights of the cells, and the rest follows from them:
+
+- variance: squared weights times squared nearest-neighbour residuals;
+- leading bias: the weights applied to the first power that the polynomial leaves out,
+  times that power's coefficient;
+- bias correction: the weights of the estimate less those of its estimated bias.
+
+The bandwidth that minimises the mean squared error of a coefficient balances variance
+and squared bias (Calonico, Cattaneo and Titiunik 2014). The bias has to be estimated with a
+bandwidth of its own, chosen in the same way one order higher, and that one's in turn
+from all cells; a term for the noise of the estimated bias keeps bandwidths from growing
+where the bias seems to vanish (Calonico, Cattaneo and Farrell 2020). Both sides share one
+bandwidth; the kernel is uniform. In a fuzzy design the outcome is replaced by the ratio
+to the uptake, linearised. Where uptake doesn't vary on a side, the sharp design's
+bandwidth is used.
+
+A fit has one cell for each value of the running variable (a month, say), whatever the
+number of persons, so Spark groups the cells by fit and each group is one small task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNIFORM_PILOT_CONSTANT = 1.843
+# The first bandwidth is this times the spread of the running variable, by the rule for a uniform kernel.
+RULE_OF_THUMB = 1.843
 NN_MATCHES = 3
+Z_95 = 1.959964
 
 
-def _nn_res(x: np.ndarray, v: np.ndarray, matches: int = NN_MATCHES) -> np.ndarray:
-    n = len(x)
-    out = np.full(n, np.nan)
-    if n < 2:
+class TooFewCells(ValueError):
+    """A polynomial can't be fitted to the cells within a bandwidth."""
+
+
+def neighbour_residuals(x: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Gap between each cell's values and the mean of its nearest cells, scaled to the cell's own noise.
+
+    At least three cells count as nearest, and all that are as near as the third.
+    """
+    apart = np.abs(x[:, None] - x[None, :])
+    np.fill_diagonal(apart, np.inf)
+    matches = min(NN_MATCHES, len(x) - 1)
+    if matches < 1:
+        return np.full(values.shape, np.nan)
+    near = apart <= np.sort(apart, axis=1)[:, matches - 1 : matches]
+    count = near.sum(axis=1)
+    means = (near @ values) / (count if values.ndim == 1 else count[:, None])
+    scale = np.sqrt(count / (count + 1))
+    return (values - means) * (scale if values.ndim == 1 else scale[:, None])
+
+
+@dataclass(frozen=True)
+class Side:
+    """Cells on one side: distance ``u`` from the cut-off, weight ``w``, and ``values``, a column
+    for the outcome and, in a fuzzy design, one for the uptake."""
+
+    u: np.ndarray
+    w: np.ndarray
+    values: np.ndarray
+
+    def weights(self, order: int, power: int, reach: float) -> np.ndarray:
+        """Weights whose sum over the outcomes is the coefficient of ``power`` in the local polynomial."""
+        near = np.abs(self.u) <= reach
+        if near.sum() <= order:
+            raise TooFewCells
+        root = np.sqrt(self.w[near])
+        # Distances in units of the farthest cell keep high powers well scaled.
+        unit = np.abs(self.u[near]).max()
+        powers = (self.u[near, None] / unit) ** np.arange(order + 1)
+        out = np.zeros(len(self.u))
+        out[near] = np.linalg.pinv(powers * root[:, None])[power] * root / unit**power
+        return out
+
+    def noise(self, reach: float) -> np.ndarray:
+        """Residuals of the values; neighbours are sought among the cells within ``reach``."""
+        near = np.abs(self.u) <= reach
+        out = np.zeros(self.values.shape)
+        out[near] = neighbour_residuals(self.u[near], self.values[near])
         return out
-    for i in range(n):
-        d = np.abs(x - x[i])
-        d[i] = np.inf
-        k = min(matches, n - 1)
-        kth = np.sort(d)[k - 1]
-        chosen = d <= kth
-        j = chosen.sum()
-        out[i] = math.sqrt(j / (j + 1.0)) * (v[i] - v[chosen].mean())
-    return out
-
-
-def _design(u: np.ndarray, order: int) -> np.ndarray:
-    return np.vander(u, order + 1, increasing=True)
-
-
-def _stage(x, y, t, w, c, o, nu, o_b, h_v, h_b, scale):
-    """Variance, bias and regularisation constants of one side for one stage."""
-    iv = np.abs(x - c) <= h_v
-    ex, ey, ew = x[iv], y[iv], w[iv]
-    et = t[iv] if t is not None else None
-    r = _design(ex - c, o)
-    g = r.T @ (r * ew[:, None])
-    inv = np.linalg.inv(g)
-    dv = np.column_stack([ey] + ([et] if et is not None else []))
-    beta = inv @ (r * ew[:, None]).T @ dv
-    fact = math.factorial(nu)
-    if et is not None:
-        tau_y, tau_t = fact * beta[nu, 0], fact * beta[nu, 1]
-        s = np.array([1.0 / tau_t, -tau_y / tau_t ** 2])
-    else:
-        s = np.array([1.0])
-    res = np.column_stack([_nn_res(ex, ey)] + ([_nn_res(ex, et)] if et is not None else []))
-    comb = res @ s
-    rw = r * ew[:, None]
-    meat = (rw * (comb ** 2)[:, None]).T @ rw
-    v_v = (inv @ meat @ inv)[nu, nu]
-    vvec = rw.T @ (((ex - c) / h_v) ** (o + 1))
-    hp = h_v ** np.arange(o + 1)
-    bconst = (hp * (inv @ vvec))[nu]
-
-    ib = np.abs(x - c) <= h_b
-    bx, by, bw = x[ib], y[ib], w[ib]
-    bt = t[ib] if t is not None else None
-    rb = _design(bx - c, o_b)
-    gb_inv = np.linalg.inv(rb.T @ (rb * bw[:, None]))
-    db = np.column_stack([by] + ([bt] if bt is not None else []))
-    beta_b = gb_inv @ (rb * bw[:, None]).T @ db
-    reg = 0.0
-    if scale > 0:
-        res_b = np.column_stack([_nn_res(bx, by)] + ([_nn_res(bx, bt)] if bt is not None else []))
-        comb_b = res_b @ s
-        rbw = rb * bw[:, None]
-        meat_b = (rbw * (comb_b ** 2)[:, None]).T @ rbw
-        v_b = (gb_inv @ meat_b @ gb_inv)[o + 1, o + 1]
-        reg = 3.0 * bconst ** 2 * v_b
-    bias = math.sqrt(2.0 * (o + 1 - nu)) * bconst * float(s @ beta_b[o + 1, :])
-    var = (2 * nu + 1) * h_v ** (2 * nu + 1) * v_v
-    return var, bias, scale * 2.0 * (o + 1 - nu) * reg
-
-
-def _quantile_type2(x: np.ndarray, p: float) -> float:
-    xs = np.sort(x)
-    n = len(xs)
-    np_ = n * p
-    j = int(math.floor(np_ + 1e-9))
-    if abs(np_ - j) < 1e-9:
-        lo = xs[max(j - 1, 0)]
-        hi = xs[min(j, n - 1)]
-        return 0.5 * (lo + hi)
-    return xs[min(j, n - 1)]
-
-
-def select_bandwidth(
-    x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, t: np.ndarray | None = None, p: int = 1, q: int = 2
-) -> tuple[float, float]:
-    """Common MSE-optimal bandwidth ``h`` and bias bandwidth ``b`` (NaN when undefined)."""
-    order = np.argsort(x, kind="stable")
-    x, y, w = x[order], y[order], w[order]
-    t = t[order] if t is not None else None
-    n = len(x)
-    left, right = x < c, x >= c
-    if left.sum() < q + 3 or right.sum() < q + 3:
-        return float("nan"), float("nan")
-    if t is not None and (np.ptp(t[left]) == 0 or np.ptp(t[right]) == 0):
-        t = None
-    x_sd = float(np.std(x, ddof=1))
-    x_iq = _quantile_type2(x, 0.75) - _quantile_type2(x, 0.25)
-    spread = min(x_sd, x_iq / 1.349) if x_iq > 0 else x_sd
-    c_bw = UNIFORM_PILOT_CONSTANT * spread * n ** (-0.2)
-    bw_max = max(abs(c - x.min()), abs(c - x.max()))
-    c_bw = min(c_bw, bw_max)
-    range_l, range_r = abs(c - x.min()), abs(c - x.max())
-
-    def side(mask):
-        return x[mask], y[mask], (t[mask] if t is not None else None), w[mask]
-
-    xl, yl, tl, wl = side(left)
-    xr, yr, tr, wr = side(right)
-    with np.errstate(all="ignore"):
-        return _staged(xl, yl, tl, wl, xr, yr, tr, wr, c, c_bw, range_l, range_r, bw_max, p, q)
-
-
-def _staged(xl, yl, tl, wl, xr, yr, tr, wr, c, c_bw, range_l, range_r, bw_max, p, q):
-    try:
-        vdl, bdl, _ = _stage(xl, yl, tl, wl, c, q + 1, q + 1, q + 2, c_bw, range_l + 1e-8, 0)
-        vdr, bdr, _ = _stage(xr, yr, tr, wr, c, q + 1, q + 1, q + 2, c_bw, range_r + 1e-8, 0)
-        d_bw = ((vdl + vdr) / (bdr - bdl) ** 2) ** (1.0 / (2 * (q + 1) + 3))
-        vbl, bbl, rbl = _stage(xl, yl, tl, wl, c, q, p + 1, q + 1, c_bw, d_bw, 1)
-        vbr, bbr, rbr = _stage(xr, yr, tr, wr, c, q, p + 1, q + 1, c_bw, d_bw, 1)
-        b_bw = ((vbl + vbr) / ((bbr - bbl) ** 2 + rbl + rbr)) ** (1.0 / (2 * q + 3))
-        vhl, bhl, rhl = _stage(xl, yl, tl, wl, c, p, 0, q, c_bw, b_bw, 1)
-        vhr, bhr, rhr = _stage(xr, yr, tr, wr, c, p, 0, q, c_bw, b_bw, 1)
-        h_bw = ((vhl + vhr) / ((bhr - bhl) ** 2 + rhl + rhr)) ** (1.0 / (2 * p + 3))
-    except (np.linalg.LinAlgError, ZeroDivisionError, ValueError, IndexError):
-        return float("nan"), float("nan")
-    h_bw, b_bw = min(h_bw, bw_max), min(b_bw, bw_max)
-    if not (math.isfinite(h_bw) and math.isfinite(b_bw)):
-        return float("nan"), float("nan")
-    return float(h_bw), float(b_bw)
 
 
-def mse_bandwidths(
-    cells: DataFrame,
-    keys: Sequence[str],
-    x: str = "x",
-    y: str = "y",
-    w: str = "w",
-    t: str | None = None,
-    cutoff: str = "cutoff",
-) -> DataFrame:
-    """One row per fit group: ``keys``, ``h`` and ``b`` (null when not defined).
+def ratio_slopes(levels: np.ndarray) -> np.ndarray:
+    """How outcome and uptake enter the ratio of their ``levels``, to first order; an outcome alone enters as it is."""
+    if len(levels) == 1:
+        return np.ones(1)
+    outcome, uptake = levels
+    return np.array([1 / uptake, -outcome / uptake**2])
 
-    ``keys`` must identify a fit (and include ``cutoff``); the cells of a
-    group are its distinct running-variable values.
+
+def best_bandwidth(sides: Sequence[Side], power: int, order: int, pilot: float, bias_reach: float, steady: bool = True) -> float:
+    """Bandwidth with the least mean squared error for the jump in a coefficient.
+
+    The coefficient is that of ``power`` in polynomials of ``order``. Variance and bias
+    are measured at the ``pilot`` bandwidth and carried to others by the powers of the
+    bandwidth with which they change. The bias comes from polynomials one order higher
+    within ``bias_reach``; ``steady`` adds the noise of that estimate to it.
     """
-    keys = list(keys)
-    if cutoff not in keys:
-        keys.append(cutoff)
-    cols = [*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
-            F.col(w).cast("double").alias("_w")]
-    if t:
-        cols.append(F.col(t).cast("double").alias("_t"))
-    d = cells.select(*cols).where(F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_w").isNotNull())
-    if t:
-        d = d.where(F.col("_t").isNotNull())
-    key_schema = cells.select(*keys).schema
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields) + ", h double, b double"
-    use_t = bool(t)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        h, b = select_bandwidth(
-            pdf["_x"].to_numpy(float), pdf["_y"].to_numpy(float), pdf["_w"].to_numpy(float),
-            float(head[cutoff]), pdf["_t"].to_numpy(float) if use_t else None,
-        )
-        row = {k: head[k] for k in keys}
-        row.update(h=None if math.isnan(h) else h, b=None if math.isnan(b) else b)
-        return pd.DataFrame([row])
-
-    return d.groupBy(*keys).applyInPandas(run, schema)
+    variance = bias = doubt = 0.0
+    for sign, side in zip((-1, 1), sides):
+        cells, above = side.weights(order, power, pilot), side.weights(order + 1, order + 1, bias_reach)
+        slopes = ratio_slopes(cells @ side.values)
+        missed = cells @ side.u ** (order + 1)
+        variance += cells**2 @ (side.noise(pilot) @ slopes) ** 2
+        bias += sign * missed * (above @ side.values @ slopes)
+        if steady:
+            doubt += 3 * missed**2 * (above**2 @ (side.noise(bias_reach) @ slopes) ** 2)
+    balance = (2 * power + 1) * variance / (2 * (order + 1 - power) * (bias**2 + doubt))
+    return pilot * balance ** (1 / (2 * order + 3))
+
+
+def split_sides(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, t: np.ndarray | None) -> tuple[Side, Side]:
+    values = np.column_stack([y] if t is None else [y, t])
+    return tuple(Side(x[m] - c, w[m], values[m]) for m in (x < c, x >= c))
+
+
+def select_bandwidth(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, t: np.ndarray | None = None) -> tuple[float, float]:
+    """Bandwidth ``h`` of the local-linear fit and ``b`` of its bias at cut-off ``c``; NaN where undefined."""
+    sides = split_sides(x, y, w, c, t)
+    if min(len(s.u) for s in sides) < 5:
+        return math.nan, math.nan
+    if t is not None and any(np.ptp(s.values[:, 1]) == 0 for s in sides):
+        sides = split_sides(x, y, w, c, None)
+    farthest = np.abs(x - c).max()
+    spread = np.std(x, ddof=1)
+    quartiles = np.quantile(x, [0.25, 0.75], method="averaged_inverted_cdf")
+    if np.ptp(quartiles) > 0:
+        spread = min(spread, np.ptp(quartiles) / 1.349)
+    pilot = min(RULE_OF_THUMB * spread * len(x) ** -0.2, farthest)
+    try:
+        with np.errstate(all="ignore"):
+            cubic = best_bandwidth(sides, power=3, order=3, pilot=pilot, bias_reach=math.inf, steady=False)
+            b = best_bandwidth(sides, power=2, order=2, pilot=pilot, bias_reach=cubic)
+            h = best_bandwidth(sides, power=0, order=1, pilot=pilot, bias_reach=b)
+    except (TooFewCells, np.linalg.LinAlgError):
+        return math.nan, math.nan
+    if not (math.isfinite(h) and math.isfinite(b)):
+        return math.nan, math.nan
+    return float(min(h, farthest)), float(min(b, farthest))
 
 
 def robust_bias_corrected(
-    x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, h: float, b: float,
-    t: np.ndarray | None = None, p: int = 1, q: int = 2, z: float = 1.959964,
+    x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, h: float, b: float, t: np.ndarray | None = None
 ) -> dict[str, float]:
-    """Conventional and robust bias-corrected local-linear estimates at bandwidths ``h``, ``b``.
+    """Conventional and bias-corrected local-linear estimates, with the error of each.
 
-    The bias of the order-``p`` fit is estimated by an order-``q`` fit on
-    bandwidth ``b`` and removed; the robust variance accounts for that
-    estimate (Calonico, Cattaneo and Titiunik 2014). Residuals are
-    nearest-neighbour residuals among the cells within ``max(h, b)``.
+    The bias is estimated by a local-quadratic fit within ``b``; the robust error covers
+    the noise that this adds. Empty where a side has too few cells or uptake doesn't jump.
     """
-    out = dict.fromkeys(["estimate", "se", "bias_corrected", "se_robust", "ci_lower_robust", "ci_upper_robust", "p_value_robust"], float("nan"))
-    parts = {}
-    for side, mask in (("l", x < c), ("r", x >= c)):
-        pool = mask & (np.abs(x - c) <= max(h, b))
-        order = np.argsort(x[pool], kind="stable")
-        ex, ey, ew = x[pool][order], y[pool][order], w[pool][order]
-        et = t[pool][order] if t is not None else None
-        wh = ew * (np.abs(ex - c) <= h)
-        wb = ew * (np.abs(ex - c) <= b)
-        if (wh > 0).sum() < p + 1 or (wb > 0).sum() < q + 1:
-            return out
-        rq = _design(ex - c, q)
-        rp = rq[:, : p + 1]
-        u = (ex - c) / h
-        lvec = (rp * wh[:, None]).T @ (u ** (p + 1))
-        inv_q = np.linalg.inv(rq.T @ (rq * wb[:, None]))
-        inv_p = np.linalg.inv(rp.T @ (rp * wh[:, None]))
-        e_p1 = np.zeros(q + 1)
-        e_p1[p + 1] = 1.0
-        qq = ((rp * wh[:, None]).T - h ** (p + 1) * np.outer(lvec, e_p1) @ (rq @ inv_q).T * wb[None, :]).T
-        dv = np.column_stack([ey] + ([et] if et is not None else []))
-        beta_p = inv_p @ (rp * wh[:, None]).T @ dv
-        beta_bc = inv_p @ qq.T @ dv
-        res = np.column_stack([_nn_res(ex, ey)] + ([_nn_res(ex, et)] if et is not None else []))
-        parts[side] = (beta_p[0], beta_bc[0], res, rp * wh[:, None], qq, inv_p)
-    tau_cl = parts["r"][0] - parts["l"][0]
-    tau_bc = parts["r"][1] - parts["l"][1]
-    if t is not None:
-        if tau_cl[1] == 0 or tau_bc[1] == 0:
-            return out
-        s = np.array([1.0 / tau_cl[1], -tau_cl[0] / tau_cl[1] ** 2])
-        est, bc = tau_cl[0] / tau_cl[1], tau_bc[0] / tau_bc[1]
-    else:
-        s = np.array([1.0])
-        est, bc = tau_cl[0], tau_bc[0]
-    v_cl = v_rb = 0.0
-    for side in ("l", "r"):
-        _, _, res, rpw, qq, inv_p = parts[side]
-        comb = res @ s
-        v_cl += (inv_p @ ((rpw * (comb ** 2)[:, None]).T @ rpw) @ inv_p)[0, 0]
-        v_rb += (inv_p @ ((qq * (comb ** 2)[:, None]).T @ qq) @ inv_p)[0, 0]
-    se, se_rb = math.sqrt(v_cl), math.sqrt(v_rb)
-    out.update(
-        estimate=float(est), se=se, bias_corrected=float(bc), se_robust=se_rb,
-        ci_lower_robust=float(bc - z * se_rb), ci_upper_robust=float(bc + z * se_rb),
-        p_value_robust=math.erfc(abs(bc / se_rb) / math.sqrt(2.0)) if se_rb > 0 else float("nan"),
+    sides = split_sides(x, y, w, c, t)
+    try:
+        plain = [s.weights(1, 0, h) for s in sides]
+        corrected = [p - (p @ s.u**2) * s.weights(2, 2, b) for p, s in zip(plain, sides)]
+    except TooFewCells:
+        return {}
+    jump, jump_corrected = (cells[1] @ sides[1].values - cells[0] @ sides[0].values for cells in (plain, corrected))
+    if t is not None and 0 in (jump[1], jump_corrected[1]):
+        return {}
+    noise = [s.noise(max(h, b)) @ ratio_slopes(jump) for s in sides]
+    error, robust_error = (math.sqrt(sum(cells[k] ** 2 @ noise[k] ** 2 for k in (0, 1))) for cells in (plain, corrected))
+    estimate, without_bias = (float(j[0] if t is None else j[0] / j[1]) for j in (jump, jump_corrected))
+    return {
+        "estimate": estimate, "se": error, "bias_corrected": without_bias, "se_robust": robust_error,
+        "ci_lower_robust": without_bias - Z_95 * robust_error, "ci_upper_robust": without_bias + Z_95 * robust_error,
+        "p_value_robust": math.erfc(abs(without_bias / robust_error) / math.sqrt(2)) if robust_error else math.nan,
+    }
+
+
+def _per_fit(
+    cells: DataFrame, keys: Sequence[str], columns: dict[str, str], t: str | None, cutoff: str, names: Sequence[str],
+    fit: Callable[..., dict[str, float]],
+) -> DataFrame:
+    """One row for each fit: its ``keys`` and the ``names`` that ``fit`` gives for its cells (null where it gives none)."""
+    keys = list(dict.fromkeys([*keys, cutoff]))
+    columns = columns | ({"_t": t} if t else {})
+    rows = cells.select(*keys, *[F.col(c).cast("double").alias(name) for name, c in columns.items()]).dropna(subset=list(columns))
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cells.select(*keys).schema.fields)
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        arrays = {name: group[name].to_numpy(float) for name in columns}
+        found = fit(arrays["_x"], arrays["_y"], arrays["_w"], float(group[cutoff].iloc[0]), arrays.get("_t"))
+        values = {name: found.get(name, math.nan) for name in names}
+        return pd.DataFrame([{k: group[k].iloc[0] for k in keys} | {k: v if math.isfinite(v) else None for k, v in values.items()}])
+
+    return rows.groupBy(*keys).applyInPandas(run, ", ".join([key_schema, *[f"{name} double" for name in names]]))
+
+
+def mse_bandwidths(
+    cells: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", w: str = "w", t: str | None = None, cutoff: str = "cutoff"
+) -> DataFrame:
+    """One row per fit: ``keys`` (with ``cutoff``), ``h`` and ``b``, null where undefined.
+
+    A fit's cells have different values of the running variable ``x``.
+    """
+    return _per_fit(
+        cells, keys, {"_x": x, "_y": y, "_w": w}, t, cutoff, ["h", "b"], lambda *data: dict(zip("hb", select_bandwidth(*data)))
     )
-    return out
 
 
 RBC_COLUMNS = ["h", "b", "estimate", "se", "bias_corrected", "se_robust", "ci_lower_robust", "ci_upper_robust", "p_value_robust"]
 
 
 def robust_fits(
-    cells: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", w: str = "w",
-    t: str | None = None, cutoff: str = "cutoff",
+    cells: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", w: str = "w", t: str | None = None, cutoff: str = "cutoff"
 ) -> DataFrame:
-    """Per fit group: MSE bandwidths and the conventional and robust bias-corrected estimates."""
-    keys = list(keys)
-    if cutoff not in keys:
-        keys.append(cutoff)
-    cols = [*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
-            F.col(w).cast("double").alias("_w")] + ([F.col(t).cast("double").alias("_t")] if t else [])
-    d = cells.select(*cols).where(F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_w").isNotNull())
-    key_schema = cells.select(*keys).schema
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema.fields)
-    schema += ", " + ", ".join(f"{c} double" for c in RBC_COLUMNS)
-    use_t = bool(t)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        xs, ys, ws = pdf["_x"].to_numpy(float), pdf["_y"].to_numpy(float), pdf["_w"].to_numpy(float)
-        ts = pdf["_t"].to_numpy(float) if use_t else None
-        c = float(head[cutoff])
-        h, b = select_bandwidth(xs, ys, ws, c, ts)
-        row = {k: head[k] for k in keys}
-        row.update(dict.fromkeys(RBC_COLUMNS))
-        if math.isfinite(h) and math.isfinite(b):
-            try:
-                stats = robust_bias_corrected(xs, ys, ws, c, h, b, ts)
-            except (np.linalg.LinAlgError, ZeroDivisionError, ValueError):
-                stats = {}
-            row.update(h=h, b=b)
-            row.update({k: (None if v is None or not math.isfinite(v) else v) for k, v in stats.items()})
-        return pd.DataFrame([row])
-
-    return d.groupBy(*keys).applyInPandas(run, schema)
+    """One row per fit: MSE-optimal bandwidths with the conventional and bias-corrected estimates."""
+
+    def fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, t: np.ndarray | None) -> dict[str, float]:
+        h, b = select_bandwidth(x, y, w, c, t)
+        return {"h": h, "b": b} | robust_bias_corrected(x, y, w, c, h, b, t) if math.isfinite(h) else {}
+
+    return _per_fit(cells, keys, {"_x": x, "_y": y, "_w": w}, t, cutoff, RBC_COLUMNS, fit)

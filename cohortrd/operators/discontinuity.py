@@ -85,7 +85,7 @@ def local_linear_rd(
     ``keys`` must include whatever distinguishes fits (outcome, segment, and the
     ``cutoff``/``h`` columns when they vary). ``variance`` is ``hc0`` or ``nn``;
     for ``nn`` the neighbour pool is every cell of the side, or the cells
-    within ``nn_pool`` (a column) of the cut-off. Returns one row per group:
+    within ``nn_pool`` (a column) of the cut-off. Returns one row per group in ``cells``:
     estimate, se, ci_lower, ci_upper, p_value, n_left, n_right, jump_y,
     jump_t (null for sharp). Statistics are null when a side has fewer than
     two distinct ``x`` within ``h`` or the uptake jump is 0.
@@ -216,4 +216,9 @@ def local_linear_rd(
     ).withColumn("p_value", normal_p_value(F.col("_z")))
     nx_ok = (F.coalesce(F.col("_nx_0"), F.lit(0)) >= 2) & (F.coalesce(F.col("_nx_1"), F.lit(0)) >= 2)
     out = out.withColumns({"jump_y": F.when(nx_ok, F.col("jump_y")), "jump_t": F.when(nx_ok, F.col("jump_t"))})
-    return out.select(*keys, "estimate", "se", "ci_lower", "ci_upper", "p_value", "n_left", "n_right", "jump_y", "jump_t")
+    # Fits without any cell inside the bandwidth keep their row.
+    asked = cells.select(*keys, F.to_json(F.struct(*keys)).alias("_fit")).dropDuplicates(["_fit"])
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_left", "n_right")]
+    return asked.join(out.drop(*keys), "_fit", "left").select(
+        *keys, "estimate", "se", "ci_lower", "ci_upper", "p_value", *counts, "jump_y", "jump_t"
+    )

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortrd.operators.bandwidth import _nn_res, robust_bias_corrected, select_bandwidth
+from cohortrd.operators.bandwidth import Side, best_bandwidth, neighbour_residuals, robust_bias_corrected, select_bandwidth
 from cohortrd.operators.discontinuity import local_linear_rd
 from cohortrd.operators.regression import coefficient_table, ols, ols_from_cells
 from cohortrd.functions.stats import t_quantile, t_two_sided_p
@@ -92,7 +92,7 @@ def test_nearest_neighbour_variance_matches_numpy(spark):
     fit = local_linear_rd(_cells(spark, xs, ys, ws, h=h), ["outcome"], variance="nn").first()
     var = 0.0
     for mask in (xs < 0, xs >= 0):
-        e_all = _nn_res(xs[mask], ys[mask])
+        e_all = neighbour_residuals(xs[mask], ys[mask])
         inside = np.abs(xs[mask]) <= h
         beta, inv, r = _wls_side(xs[mask][inside], ys[mask][inside], ws[mask][inside])
         e = e_all[inside]
@@ -105,13 +105,40 @@ def test_nearest_neighbour_variance_matches_numpy(spark):
 def test_nn_residual_takes_ties_at_third_distance():
     xs = np.arange(0, 7, dtype=float)
     ys = np.array([0, 0, 0, 10, 0, 0, 0], dtype=float)
-    res = _nn_res(xs, ys)
+    res = neighbour_residuals(xs, ys)
     # Interior cell 3: neighbours at 1,1,2,2 -> J=4, mean 0.
     assert res[3] == pytest.approx(math.sqrt(4 / 5) * 10)
     # Edge cell 0: neighbours at 1,2,3 -> J=3, one of them is 10.
     assert res[0] == pytest.approx(math.sqrt(3 / 4) * (0 - 10 / 3))
 
 
+def test_cell_weights_give_the_coefficients_of_a_polynomial():
+    u = np.arange(12.0)
+    side = Side(u, np.linspace(1, 3, 12), np.column_stack([4 - 2 * u + 0.5 * u**2]))
+    assert [float(side.weights(2, k, 8) @ side.values[:, 0]) for k in range(3)] == pytest.approx([4, -2, 0.5], abs=1e-9)
+
+
+def test_bandwidth_has_the_least_error():
+    """The closed form equals a search over bandwidths, with variance and bias carried over from the pilot."""
+    rng = np.random.default_rng(8)
+    u, w = np.arange(30.0), rng.uniform(1, 2, 30)
+    sides = [Side(-1 - u, w, (3 - u + 0.2 * u**2 + rng.normal(0, 2, 30))[:, None]), Side(u, w, (9 + u - 0.1 * u**2 + rng.normal(0, 2, 30))[:, None])]
+    pilot, reach = 12.0, 25.0
+    variance = sum(s.weights(1, 0, pilot) ** 2 @ s.noise(pilot)[:, 0] ** 2 for s in sides)
+    left, right = (s.weights(1, 0, pilot) @ s.u**2 * (s.weights(2, 2, reach) @ s.values[:, 0]) for s in sides)
+    tried = np.linspace(0.5, 40, 400_000)
+    error = variance * pilot / tried + ((right - left) * (tried / pilot) ** 2) ** 2
+    assert best_bandwidth(sides, 0, 1, pilot, reach, steady=False) == pytest.approx(tried[error.argmin()], rel=1e-4)
+    assert best_bandwidth(sides, 0, 1, pilot, reach) < best_bandwidth(sides, 0, 1, pilot, reach, steady=False)
+
+
+def test_fit_without_cells_keeps_its_row(spark):
+    xs = np.array([-5, -4, 4, 5], dtype=float)
+    near, far = (_cells(spark, xs, xs, np.ones(4), h=h, key="a") for h in (2.0, 6.0))
+    found = {r.h: (r.estimate, r.n_left, r.n_right) for r in local_linear_rd(near.union(far), ["outcome"]).collect()}
+    assert found[2.0] == (None, 0, 0) and found[6.0][1:] == (2, 2)
+
+
 def test_side_with_one_month_gives_nulls(spark):
     xs = np.array([-1, 0, 1, 2], dtype=float)
     fit = local_linear_rd(_cells(spark, xs, xs * 2, np.ones(4)), ["outcome"]).first()
