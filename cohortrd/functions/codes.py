@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 VALID_CODE_PATTERN = r"^[A-Z][0-9]{2}[0-9X]?$"
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed(col: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
+
+
 def normalise(col: Column | str) -> Column:
     """Trim surrounding white space and upper-case a code."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(trimmed(col))
 
 
 def stem3(col: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import EXTRACT_YEARS
 from ..session import output_path
 from ..sinks import datasets
-from ..sources.episodes import raw_with_setting
+from ..sources.episodes import blank_id, raw_with_setting
 from ..sources.tables import APC, CODE_LIST, OP, input_state
 from . import common
 
@@ -89,9 +89,7 @@ def three_setting_episode_union(spark: SparkSession, data_dir: str) -> DataFrame
 def episode_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows of all settings whose patient id is null or blank, with the reason."""
     raw = raw_with_setting(spark, data_dir)
-    reason = F.when(F.col("newnhsno").isNull(), F.lit("null_id")).when(
-        F.trim("newnhsno") == "", F.lit("blank_id")
-    )
+    reason = F.when(F.col("newnhsno").isNull(), F.lit("null_id")).when(blank_id(F.col("newnhsno")), F.lit("blank_id"))
     return (
         raw.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())

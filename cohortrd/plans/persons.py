@@ -226,7 +226,8 @@ def unmatched_cause_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Underlying-cause stems of deaths with no exact entry in the cancer list."""
     codes = read_table(spark, data_dir, CANCER_CODES).select(normalise("code").alias("code"))
     exact = codes.select(F.col("code").alias("underlying_code")).distinct()
-    stems = codes.select(F.substring("code", 1, 3).alias("underlying_code")).distinct().withColumn(
+    # A cause may be recorded with fewer than three characters, so shorter beginnings count too.
+    stems = codes.select(F.explode(F.array(*[F.substring("code", 1, n) for n in (0, 1, 2, 3)])).alias("underlying_code")).distinct().withColumn(
         "prefix_matches", F.lit(True)
     )
     deaths = (

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import code_array, diag_columns
+from ..functions.codes import code_array, diag_columns, trimmed
 from .tables import AE, APC, OP, read_table
 
 
@@ -38,7 +38,7 @@ SETTINGS = {s.code: s for s in (INPATIENT, OUTPATIENT, EMERGENCY)}
 
 def blank_id(col: Column) -> Column:
     """True when the person id is null or only white space."""
-    return col.isNull() | (F.trim(col) == "")
+    return col.isNull() | (trimmed(col) == "")
 
 
 def harmonised(raw: DataFrame, setting: Setting) -> DataFrame:

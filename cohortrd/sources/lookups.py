@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import VALID_CODE_PATTERN, normalise
+from ..functions.codes import VALID_CODE_PATTERN, normalise, trimmed
 from ..sinks import datasets
 from ..session import output_path
 from .tables import CANCER_CODES, CODE_LIST, UPTAKE, read_table
@@ -19,7 +19,7 @@ from .tables import CANCER_CODES, CODE_LIST, UPTAKE, read_table
 
 def _normalised(df: DataFrame) -> DataFrame:
     return df.select(
-        F.trim(F.col("name")).alias("name"),
+        trimmed("name").alias("name"),
         normalise("code").alias("code"),
         F.col("name").alias("raw_name"),
         F.col("code").alias("raw_code"),

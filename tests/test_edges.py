@@ -98,6 +98,20 @@ def test_birth_date_quarantine_reasons(spark, edge_dir):
     assert "0000000001" not in got
 
 
+def test_any_white_space_is_trimmed(spark, edge_dir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    day = dt.date(2015, 3, 1)
+    folder = write_tables(spark, src, [person("1", None, dod_deaths=day, fic10und_deaths="\tc5 ")], [
+        dict(newnhsno="\t \n", epikey="1", fyear=2015, epistart=day, procode="RAA"),
+        dict(newnhsno="1", epikey="2", fyear=2015, epistart=day, procode="RAA", diag_4_01="\tn871\r\n"),
+    ], [])
+    (row,) = extract.episode_extract(spark, folder).collect()
+    assert (row.episode_identifier, row.cervical_dysplasia_flag) == ("2", 1)
+    assert [tuple(r) for r in extract.episode_id_quarantine(spark, folder).where("setting = 'APC'").collect()] == [("APC", "1", 2015, "blank_id")]
+    # Some code of the list starts with this short cause.
+    assert [tuple(r) for r in persons.unmatched_cause_codes(spark, folder).collect()] == [("C5", 1, True)]
+
+
 def test_flags_run_in_generated_code(spark, data_dir):
     from cohortrd.plans import common
 
