@@ -18,7 +18,7 @@ import re
 import uuid
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,16 +82,20 @@ def _registered(spark: SparkSession, name: str) -> str | None:
     return about["Location"]
 
 
-def register(spark: SparkSession, name: str, version: str, schema: T.StructType | None, fmt: str = "parquet") -> None:
-    """Let the table ``name`` show ``version``. Only a table whose files this library wrote is replaced.
-
-    Without a ``schema``, columns and partitions are taken from the files."""
+def _withdraw(spark: SparkSession, name: str) -> None:
+    """Free the name of a table that this library saved; its files stay."""
     location = _registered(spark, name)
     if location is not None:
         if "/version-" not in location:
             raise ValueError(f"{name} is a table that was not saved by this library")
-        # The files of an external table stay.
         spark.sql(f"DROP TABLE `{name}`")
+
+
+def register(spark: SparkSession, name: str, version: str, schema: T.StructType | None, fmt: str = "parquet") -> None:
+    """Let the table ``name`` show ``version``. Only a table whose files this library wrote is replaced.
+
+    Without a ``schema``, columns and partitions are taken from the files."""
+    _withdraw(spark, name)
     options = {"header": "true", "inferSchema": "true"} if fmt == "csv" else {}
     spark.catalog.createTable(name, path=version, source=fmt, schema=schema, **options)
     if schema is None:
@@ -125,6 +129,27 @@ def replace_dataset(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(version)
 
 
+def replace_by_key(df: DataFrame, path: str, key: str, hot: Column) -> DataFrame:
+    """Like :func:`replace_dataset`, with the rows of each ``key`` together and in order.
+
+    The table has as many buckets as the session has shuffle partitions, so joins and
+    groupings by ``key`` read it without another exchange. Rows for which ``hot`` holds,
+    such as those of a key that stands for "unknown", are written by many tasks.
+    """
+    spark, version = df.sparkSession, new_version(path)
+    name, buckets = table_name(spark, path), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    spread = F.when(hot, F.floor(F.rand(seed=1) * buckets)).otherwise(0)
+    staged = f"{name}_{version.rsplit('-', 1)[1]}"
+    df.repartition(buckets, bucket, spread).write.bucketBy(buckets, key).sortBy(key).option("path", version).format("parquet").saveAsTable(staged)
+    spark.sql(f"DROP TABLE `{staged}`")  # its files stay
+    commit_version(spark, path, version)
+    _withdraw(spark, name)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{version}'")
+    return spark.table(name)
+
+
 def append_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
