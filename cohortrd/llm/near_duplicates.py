@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .components import connected_components
 from .storage import kept
-from .words import column_words, mix, runs
+from .words import PARITY, column_words, mix, parity_near, parity_sketches, runs
 
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 25, 5
@@ -63,9 +63,8 @@ def sketches(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 _BAND_SEEDS = mix(np.arange(1001, 1001 + BANDS, dtype=np.uint64))
 _WEIGHTS = mix(np.arange(3001, 3001 + BAND_BINS, dtype=np.uint64)) | np.uint64(1)
 
-BITS = [f"bits_{k}" for k in range(2 * BINS // 64)]
 SKETCH_SCHEMA = (
-    "doc_id long, n_shingles long, set_a long, set_b long, " + "".join(f"{b} long, " for b in BITS) + "bands array<long>"
+    "doc_id long, n_shingles long, set_a long, set_b long, " + "".join(f"{b} long, " for b in PARITY) + "bands array<long>"
 )
 
 
@@ -73,7 +72,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         n = batch.num_rows
         sizes = np.zeros(n, dtype=np.int64)
-        values = np.zeros((n, 2 + len(BITS)), dtype=np.uint64)
+        values = np.zeros((n, 2 + len(PARITY)), dtype=np.uint64)
         bands = np.zeros((n, BANDS), dtype=np.uint64)
         for at, to, _, _, words in column_words(batch.column(1), lower=True):
             sets = [shingles(words.hashes[words.first[d] : words.first[d + 1]]) for d in range(to - at)]
@@ -86,10 +85,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             bins = sketches(members, np.repeat(np.arange(len(held)), own[held]), len(held))
             values[at + held, 0] = np.add.reduceat(mix(members), starts)
             values[at + held, 1] = np.add.reduceat(mix(members ^ _SEEDS[0]), starts)
-            low = mix(bins)
-            for k, plane in enumerate((low & np.uint64(1), low >> np.uint64(63))):
-                packed = np.packbits(plane.astype(np.uint8), axis=1).view(np.uint64)
-                values[at + held, 2 + k * packed.shape[1] : 2 + (k + 1) * packed.shape[1]] = packed
+            values[at + held, 2:] = parity_sketches(members, np.repeat(np.arange(len(held)), own[held]), len(held)).view(np.uint64)
             banded = bins[:, : BANDS * BAND_BINS].reshape(len(held), BANDS, BAND_BINS)
             bands[at + held] = mix(mix(banded * _WEIGHTS).sum(axis=2) ^ _BAND_SEEDS)
         held = sizes > 0
@@ -99,7 +95,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         columns = [pa.array(values[:, k].copy().view(np.int64)) for k in range(values.shape[1])]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes), *columns, lists],
-            names=["doc_id", "n_shingles", "set_a", "set_b", *BITS, "bands"],
+            names=["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "bands"],
         )
 
 
@@ -124,25 +120,6 @@ def _linked_batches(percent: int):
     return linked
 
 
-def _similar_enough(percent: int):
-    """Condition that two rows ``a`` and ``p`` may reach the similarity, from sizes and two bits per bin.
-
-    The size test is exact. Bins of equal value agree in both bits, others in a
-    quarter of cases; the margin of 5.5 standard deviations loses about two links in
-    a hundred million.
-    """
-    differ = (1 - percent / 100) * 3 / 4
-    most = BINS * differ + 5.5 * (BINS * differ * (1 - differ)) ** 0.5
-    half = len(BITS) // 2
-    xor = lambda b: F.col(f"a.{b}").bitwiseXOR(F.col(f"p.{b}"))
-    apart = sum((F.bit_count(xor(x).bitwiseOR(xor(y))) for x, y in zip(BITS[:half], BITS[half:])), F.lit(0))
-    return (
-        (F.col("a.n_shingles") * 100 >= F.col("p.n_shingles") * percent)
-        & (F.col("p.n_shingles") * 100 >= F.col("a.n_shingles") * percent)
-        & (apart <= int(most))
-    )
-
-
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -160,7 +137,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
     nodes = filled.join(classes.select("node").distinct(), F.col("doc_id") == F.col("node")).dropDuplicates(["node"])
 
-    banded = nodes.select(F.explode("bands").alias("band"), "node", "n_shingles", *BITS)
+    banded = nodes.select(F.explode("bands").alias("band"), "node", "n_shingles", *PARITY)
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(banded.join(shared, "band").withColumn("component", F.col("node")))
     # The original of many edited copies shares the most bands with the others, so it is compared early.
@@ -171,14 +148,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     labels, compared = None, None
     for step in count():
-        # The most central member in each of 1, 256, 65,536, ... classes of a band meets the others this time.
-        pivots = members.groupBy("band", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(256**step)).alias("slot")).agg(
-            F.max(F.struct("central", "node", "n_shingles", *BITS, "component")).alias("p")
+        # The most central member in each of 1, 16, 256, ... classes of a band meets the others this time.
+        pivots = members.groupBy("band", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(16**step)).alias("slot")).agg(
+            F.max(F.struct("central", "node", "n_shingles", *PARITY, "component")).alias("p")
         ).select("band", "p.*")
         pairs = (
             members.alias("a")
-            .join(pivots.alias("p"), (F.col("a.band") == F.col("p.band")) & (F.col("a.component") != F.col("p.component")) & _similar_enough(percent))
-            .select(F.least("a.node", "p.node").alias("a"), F.greatest("a.node", "p.node").alias("b"))
+            .join(pivots.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component")) & parity_near(percent))
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
             .distinct()
         )
         if compared is not None:

@@ -19,22 +19,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .components import connected_components
 from .storage import kept
-from .words import Words, column_words, mix, runs
+from .words import PARITY, Words, column_words, mix, parity_near, parity_sketches, runs
 
 SHINGLE_WORDS = 3
-SKETCH_BITS = 512
 # How much larger the largest set of a size band may be than its smallest.
 BAND_WIDTH = 1.4
 STAR_ROUNDS = 2
-BITS = [f"bits_{k}" for k in range(SKETCH_BITS // 64)]
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, " + "".join(f"{b} long, " for b in BITS) + "segments array<long>"
-_SEED_A, _SEED_B, _SEED_BIT, _SEED_SEGMENT = mix(np.arange(11, 15, dtype=np.uint64))
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, " + "".join(f"{b} long, " for b in PARITY) + "segments array<long>"
+_SEED_A, _SEED_B, _SEED_SEGMENT = mix(np.arange(11, 14, dtype=np.uint64))
 
 
 def most_apart(total: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -88,9 +86,7 @@ def _sketch_batches(percent: int, width: int):
                 digests = np.zeros((2, n), dtype=np.uint64)
                 np.add.at(digests[0], owner, mix(members ^ _SEED_A))
                 np.add.at(digests[1], owner, mix(members ^ _SEED_B))
-                bits = np.zeros(n * SKETCH_BITS, dtype=np.uint8)
-                np.bitwise_xor.at(bits, owner * SKETCH_BITS + (mix(members ^ _SEED_BIT) % np.uint64(SKETCH_BITS)).astype(np.int64), 1)
-                packed = np.packbits(bits).view(np.int64).reshape(n, -1)
+                packed = parity_sketches(members, owner, n)
                 found, whose = [], []
                 for key, count in segmentations(sizes, percent):
                     # Sets that allow no difference are equal or not linked, which their digests tell.
@@ -113,7 +109,7 @@ def _sketch_batches(percent: int, width: int):
                 )
                 columns = [pa.array(c) for c in (sizes, *digests.view(np.int64), *np.ascontiguousarray(packed.T))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, n), *columns, lists], names=["doc_id", "n_shingles", "set_a", "set_b", *BITS, "segments"]
+                    [batch.column(0).slice(at, n), *columns, lists], names=["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "segments"]
                 )
 
     return sketch
@@ -140,17 +136,6 @@ def _verify_batches(percent: int, width: int):
     return verify
 
 
-def _near(percent: int) -> Column:
-    """Whether rows ``a`` and ``b`` may be linked, by set sizes and parity sketches. Loses no link."""
-    size = lambda side: F.col(f"{side}.n_shingles")
-    apart = sum((F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in BITS), F.lit(0))
-    return (
-        (100 * size("a") >= percent * size("b"))
-        & (100 * size("b") >= percent * size("a"))
-        & ((100 + percent) * apart <= (100 - percent) * (size("a") + size("b")))
-    )
-
-
 def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     """``rows`` with the ``component`` of their ``node``: itself where it has no link yet."""
     if labels is None:
@@ -182,12 +167,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     segments = nodes.select(F.explode("segments").alias("segment"), "node")
     shared = segments.groupBy("segment").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = kept(segments.join(shared, "segment"))
-    sketches = nodes.select("node", "n_shingles", *BITS)
+    sketches = nodes.select("node", "n_shingles", *PARITY)
     pairs = (
         members.where("node != hub").select("node", "hub").distinct()
         .join(sketches.alias("a"), "node")
         .join(sketches.withColumnRenamed("node", "hub").alias("b"), "hub")
-        .where(_near(percent)).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        .where(parity_near(percent)).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     )
     labels = None
     for step in range(STAR_ROUNDS + 1):
@@ -216,7 +201,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             other = known.groupBy("segment").agg(hub.alias("hub")).select("segment", "hub.*")
         one_way = F.col("a.component") != F.col("b.component") if step < STAR_ROUNDS - 1 else F.col("a.component") < F.col("b.component")
         pairs = (
-            known.alias("a").join(other.alias("b"), (F.col("a.segment") == F.col("b.segment")) & one_way & _near(percent))
+            known.alias("a").join(other.alias("b"), (F.col("a.segment") == F.col("b.segment")) & one_way & parity_near(percent))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
         )
 

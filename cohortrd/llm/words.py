@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
 
@@ -111,6 +113,33 @@ def column_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, i
         yield at, to, part, own, split_words(part, own, lower)
 
 
+PARITY_BITS = 512
+PARITY = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
+
+
+def parity_sketches(members: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """One row of 64-bit values for each of ``n`` sets, in which every member has flipped one bit.
+
+    What two sets share cancels out, so the bits in which they differ are never more
+    than the members that only one of them has.
+    """
+    bits = np.zeros(n * PARITY_BITS, dtype=np.uint8)
+    place = mix(members ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(PARITY_BITS)
+    np.bitwise_xor.at(bits, owner * PARITY_BITS + place.astype(np.int64), 1)
+    return np.packbits(bits).view(np.int64).reshape(n, -1)
+
+
+def parity_near(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` may share ``percent`` of their members, by set sizes and parity sketches. Loses no pair."""
+    size = lambda side: F.col(f"{side}.n_shingles")
+    apart = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITY), F.lit(0))
+    return (
+        (100 * size("a") >= percent * size("b"))
+        & (100 * size("b") >= percent * size("a"))
+        & ((100 + percent) * apart <= (100 - percent) * (size("a") + size("b")))
+    )
+
+
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of each ``width`` consecutive words."""
     n = len(hashes) - width + 1
