@@ -29,7 +29,7 @@ SLICE = 10_000
 
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes):
-    """The encoding of a rank file's content; made once in each worker."""
+    """The encoding of a rank file's content; made once in each task."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -49,8 +49,13 @@ def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     @F.pandas_udf("long")
     def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = _encoder(shared.value).encode_ordinary
-        for batch in texts:
-            yield batch.map(lambda text: len(encode(text)) if text else 0).astype("int64")
+        try:
+            for batch in texts:
+                yield batch.map(lambda text: len(encode(text)) if text else 0).astype("int64")
+        finally:
+            # Workers live on for other jobs, which need the memory.
+            del encode
+            _encoder.cache_clear()
 
     return docs.withColumn("n_tokens", tokens("text"))
 

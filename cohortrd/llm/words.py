@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 1 << 20
+# Texts are worked on in runs of about so many bytes, which bounds a worker's memory.
+PIECE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
