@@ -35,14 +35,14 @@ def new_version(path: str) -> str:
     return version
 
 
-def commit_version(spark: SparkSession, path: str, version: str) -> None:
-    """Make a completely written ``version`` the current one, and remove this process's versions before the last."""
+def commit_version(spark: SparkSession, path: str, version: str, keep: int = 1) -> None:
+    """Make a completely written ``version`` the current one, and remove all but ``keep`` earlier ones of this process."""
     files, marker = file_system(spark, f"{version}/{COMPLETE}")
     files.create(marker, True).close()
     own = _own_versions[path]
     own.remove(version)
     own.append(version)
-    for old in own[:-2]:
+    for old in own[: len(own) - 1 - keep]:
         if _is_complete(spark, old):
             files.delete(file_system(spark, old)[1], True)
             own.remove(old)
@@ -120,11 +120,13 @@ def current_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.format(fmt).option("header", True).load(_needed_version(spark, path))
 
 
-def replace_dataset(df: DataFrame, path: str) -> DataFrame:
-    """Save ``df`` as the current version of the data set at ``path``; return the saved rows."""
+def replace_dataset(df: DataFrame, path: str, keep: int = 1) -> DataFrame:
+    """Save ``df`` as the current version of the data set at ``path``; return the saved rows.
+
+    ``keep`` earlier versions stay for jobs that still read them."""
     spark, version = df.sparkSession, new_version(path)
     df.write.parquet(version)
-    commit_version(spark, path, version)
+    commit_version(spark, path, version, keep)
     register(spark, table_name(spark, path), version, df.schema)
     return spark.read.schema(df.schema).parquet(version)
 
