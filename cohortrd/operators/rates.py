@@ -23,15 +23,17 @@ def rates_by(
     per: float = RATE_SCALE,
     digits: int | None = None,
     population: str = "total_population",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Population (row count), event totals and rates per ``per`` for each group.
 
     ``outcomes`` lists ``(flag column, total column, rate column)``. ``digits``
-    rounds the rates half to even when given.
+    rounds the rates half to even when given. ``also`` lists further aggregates of each group.
     """
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(population),
         *[F.coalesce(F.sum(flag), F.lit(0)).cast("long").alias(total) for flag, total, _ in outcomes],
+        *also,
     )
     out = agg.withColumns({rate: rate_per(F.col(total), F.col(population), per) for _, total, rate in outcomes})
     if digits is not None:

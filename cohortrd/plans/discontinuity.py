@@ -50,14 +50,12 @@ def cells(
     persons (any comparisons; this comparison's rows are used).
     """
     p = common.select_persons(spark, data_dir, comparison, persons).where(F.col(interval).isNotNull())
-    keys = [*segments, interval]
-    rates = rates_by(p, keys)
-    link = p.groupBy(*keys).agg(F.min("cohort").alias("cohort"))
+    rates = rates_by(p, [*segments, interval], also=[F.min("cohort").alias("cohort")])
     uptake = uptake_long(read_table(spark, data_dir, UPTAKE)).groupBy("cohort").pivot("definition", [1, 2, 3]).agg(
         F.first("uptake")
     )
     uptake = uptake.select("cohort", *[F.col(str(k)).alias(f"uptake_{k}") for k in (1, 2, 3)])
-    return materialise(rates.join(link, keys).join(uptake, "cohort", "left"))
+    return materialise(rates.join(uptake, "cohort", "left"))
 
 
 def long_cells(df: DataFrame, outcomes: Sequence[str], x: str, segments: Sequence[str] = (), definition: int = DEFAULT_UPTAKE_DEFINITION) -> DataFrame:
