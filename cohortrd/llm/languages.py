@@ -161,18 +161,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def coded(texts):
-        import pandas as pd
-
+    @F.arrow_udf("lang_pred string, score double")
+    def coded(texts: pa.Array) -> pa.Array:
         known = shared.value
-        data, offsets = text_bytes(pa.Array.from_pandas(texts, type=pa.large_string()))
+        data, offsets = text_bytes(texts)
         bits = np.concatenate([np.zeros((0, len(known.langs)))] + [
             code_lengths(known, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]) for at, to in pieces(offsets)
         ])
         best = bits.argmin(axis=1)
         score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        return pd.DataFrame({"lang_pred": np.array(known.langs, dtype=object)[best], "score": score})
+        named = pa.array(known.langs, pa.string()).take(pa.array(best))
+        return pa.StructArray.from_arrays([named, pa.array(score)], names=["lang_pred", "score"])
 
     if not model.langs:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,12 +46,13 @@ def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     with open(path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("long")
-    def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _encoder(shared.value).encode_ordinary
         try:
             for batch in texts:
-                yield batch.map(lambda text: len(encode(text)) if text else 0).astype("int64")
+                # One text at a time, so that never a whole batch is held as strings.
+                yield pa.array([len(encode(text.as_py() or "")) for text in batch], pa.int64())
         finally:
             # Workers live on for other jobs, which need the memory.
             del encode
