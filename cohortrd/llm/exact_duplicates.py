@@ -56,10 +56,18 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each different text, that of the largest ``doc_id``."""
-    stays = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
+    stays = kept(
+        exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).agg(F.count("*").alias("_rows"))
+    )
     digest = sha256(F.coalesce("text", F.lit("")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
-    return docs.join(stays, same, "left_semi").withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    left = docs.join(stays.where("_rows = 1"), same, "left_semi")
+    repeated = stays.where("_rows > 1")
+    if repeated.isEmpty():
+        return left
+    # Only rows that repeat id and text have to meet once more.
+    once = docs.join(repeated, same, "left_semi").withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return left.unionByName(once)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
