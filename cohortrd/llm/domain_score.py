@@ -3,7 +3,8 @@
 Two bigram models, one of wanted documents and one of all documents, share their
 vocabulary, their smoothing and their weight of evidence. A document's score is the mean,
 over its words, of the loss under the wanted model minus that under the other: the lower,
-the more it resembles the wanted documents.
+the more it resembles the wanted documents. What a document itself adds to the counts is
+left out of both models when it is scored, so a wanted one isn't judged by its own text.
 
 Every different word, context and pair has a count of its own, under a 64-bit key. Tasks
 put documents together in pieces. A piece sends each of its keys once to the shard that
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .storage import kept
+from .storage import kept, written
 from .words import column_words, mix
 
 PIECE_WORDS = 1 << 21
@@ -88,6 +89,13 @@ def _keys(piece: dict) -> tuple[np.ndarray, np.ndarray]:
     return sizes, np.stack([(x & ~np.uint64(3)) | kind for x, kind in ((hashes, _WORD), (before, _CONTEXT), (pair, _PAIR))])
 
 
+def _marked(piece: dict) -> np.ndarray:
+    """Which documents of a piece are wanted."""
+    marks = np.zeros(len(piece["ids"]), dtype=bool)
+    marks[piece["chosen"] or []] = True
+    return marks
+
+
 def _start(shard: int, shards: int) -> int:
     """The least key that a shard may have."""
     return (shard << 64) // shards
@@ -103,9 +111,7 @@ def _send(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 piece = batch.slice(at, 1).to_pylist()[0]
                 sizes, found = _keys(piece)
                 keys, counts = np.unique(found, return_counts=True)
-                chosen = np.zeros(len(sizes), dtype=bool)
-                chosen[piece["chosen"] or []] = True
-                own, n = np.unique(found[:, np.repeat(chosen, sizes)], return_counts=True)
+                own, n = np.unique(found[:, np.repeat(_marked(piece), sizes)], return_counts=True)
                 wanted = np.zeros_like(counts)
                 wanted[np.searchsorted(keys, own)] = n
                 cuts = [*np.searchsorted(keys, starts), len(keys)]
@@ -125,7 +131,10 @@ def _send(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _count(sent: pa.Table, shards: int) -> pa.Table:
-    """For each piece its keys' counts in wanted and in all documents; one more row has the numbers of different and of wanted words."""
+    """For each piece its keys' counts in the wanted and in all documents of other pieces; one more row has the numbers of different and of wanted words.
+
+    Most keys occur in one piece only, so these counts are mostly 0 and take little room.
+    """
     rows = sent.to_pylist()
     start = np.uint64(_start(rows[0]["shard"], shards))
     keys = [start + np.cumsum(_unpacked(row["steps"], row["n"], 8), dtype=np.uint64) for row in rows]
@@ -142,18 +151,26 @@ def _count(sent: pa.Table, shards: int) -> pa.Table:
             "piece": pa.array([None, *(row["piece"] for row, _ in back)], pa.int64()), "shard": pa.array([rows[0]["shard"]] * (len(back) + 1), pa.int32()),
             "n": pa.array([int(words.sum()), *(len(own) for _, own in back)], pa.int64()),
             "wanted_words": pa.array([int(totals[0, words].sum()), *(0 for _ in back)], pa.int64()),
-            "wanted": pa.array([None, *(_packed(totals[0, own]) for _, own in back)], pa.binary()),
-            "every": pa.array([None, *(_packed(totals[1, own]) for _, own in back)], pa.binary()),
+            **{
+                name: pa.array([None, *(_packed(total[own] - _unpacked(row[name], len(own))) for row, own in back)], pa.binary())
+                for total, name in zip(totals, ("wanted", "every"))
+            },
         }
     )
 
 
-def losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+def losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
     """Bits of words after the ones before them, given their counts; rare contexts lean on the word's own frequency."""
     alone = (word + 1.0) / (total + vocabulary)
     return -np.log2((pair + SMOOTHING * alone) / (context + SMOOTHING))
 
 
+def _within(places: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """How often the key at each place occurs in the same document."""
+    _, at, counts = np.unique(document * (int(places.max(initial=0)) + 1) + places, return_inverse=True, return_counts=True)
+    return counts[at]
+
+
 def _score(wanted_words: int, every_words: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     # Both models rest on as many words, so that smoothing weighs the same in each.
     scale = wanted_words / max(1, every_words)
@@ -161,13 +178,18 @@ def _score(wanted_words: int, every_words: int, vocabulary: int) -> Callable[[pa
     def scored(pieces: pa.Table, counted: pa.Table) -> pa.Table:
         piece = pieces.to_pylist()[0]
         sizes, keys = _keys(piece)
-        _, places = np.unique(keys, return_inverse=True)
+        _, places, here = np.unique(keys, return_inverse=True, return_counts=True)
         places, rows = places.reshape(keys.shape), counted.sort_by("shard").to_pylist()
         held, found = np.flatnonzero(sizes), np.zeros((2, len(sizes)))
-        for k, (name, weight) in enumerate((("wanted", 1.0), ("every", scale))):
-            if len(held):
-                counts = np.concatenate([_unpacked(row[name], row["n"]) for row in rows]) * weight
-                bits = losses(*(counts[own] for own in places), wanted_words, vocabulary)
+        if len(held):
+            marks, document = _marked(piece), np.repeat(np.arange(len(sizes)), sizes)
+            wanted = marks[document]
+            own = [_within(row, document) for row in places]
+            wanted_here = np.bincount(places[:, wanted].ravel(), minlength=len(here))
+            models = (("wanted", wanted_here, wanted, wanted_words - sizes * marks, 1.0), ("every", here, True, every_words - sizes, scale))
+            for k, (name, added, counts_itself, total, weight) in enumerate(models):
+                counts = np.concatenate([_unpacked(row[name], row["n"]) for row in rows]) + added
+                bits = losses(*((counts[at] - n * counts_itself) * weight for at, n in zip(places, own)), total[document] * weight, vocabulary)
                 found[k, held] = np.add.reduceat(bits, (np.cumsum(sizes) - sizes)[held]) / sizes[held]
         ids = pieces.column("ids").combine_chunks().flatten()
         return pa.table({"doc_id": ids, "n_words": pa.array(sizes), "target_loss": pa.array(found[0]), "background_loss": pa.array(found[1])})
@@ -180,22 +202,23 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     ``wanted`` holds the ``doc_id`` of those of the wanted kind. Returns ``doc_id``, ``n_words``,
     ``target_loss`` and ``background_loss`` (bits a word) and ``score``, their difference;
-    these three are null without words. Without wanted texts both models know nothing
-    and all scores are 0.
+    these three are null without words. Neither loss counts the document itself. Without
+    wanted texts both models know nothing and all scores are 0.
     """
     spark = docs.sparkSession
     pieces = kept(_pieces(docs).withColumn("piece", F.monotonically_increasing_id()))
     words = pieces.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     # Only ids are joined, so no text is exchanged.
     chosen = pieces.select("piece", F.posexplode("ids").alias("place", "doc_id")).join(wanted.select("doc_id"), "doc_id", "left_semi")
-    chosen = chosen.groupBy("piece").agg(F.collect_list("place").alias("chosen"))
+    # As the size of a written table is known, Spark brings a small one to the pieces instead of exchanging them.
+    marked = pieces.join(written(chosen.groupBy("piece").agg(F.collect_list("place").alias("chosen"))), "piece", "left")
     shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), words // PIECE_WORDS)
-    sent = pieces.join(chosen, "piece", "left").mapInArrow(_send(shards), "shard int, piece long, n long, steps binary, wanted binary, every binary")
+    sent = marked.mapInArrow(_send(shards), "shard int, piece long, n long, steps binary, wanted binary, every binary")
     counted = kept(sent.groupBy("shard").applyInArrow(lambda sent: _count(sent, shards), "piece long, shard int, n long, wanted_words long, wanted binary, every binary"))
     vocabulary, wanted_words = counted.where("piece is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("wanted_words"), F.lit(0))).first()
 
     scored = _score(wanted_words, words, vocabulary)
-    found = pieces.groupBy("piece").cogroup(counted.where("piece is not null").groupBy("piece")).applyInArrow(
+    found = marked.groupBy("piece").cogroup(counted.where("piece is not null").groupBy("piece")).applyInArrow(
         scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, background_loss double"
     )
     worded = F.col("n_words") > 0
