@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .storage import kept
+from .storage import written
 
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +37,7 @@ def _encoder(ranks: bytes):
 
 
 def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with ``n_tokens`` of the whole ``text`` (0 for null), by a byte-level BPE rank file.
+    """``docs`` with the ``tokens`` of the whole ``text`` (none for null), by a byte-level BPE rank file, and their number ``n_tokens``.
 
     The file is read where the job starts; by default it is ``byte_bpe_50k.tiktoken`` in
     the folder that the environment variable TOKENIZER_DIR names.
@@ -46,19 +46,22 @@ def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     with open(path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("array<int>")
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _encoder(shared.value).encode_ordinary
+        encode = _encoder(shared.value).encode_to_numpy
         try:
             for batch in texts:
                 # One text at a time, so that never a whole batch is held as strings.
-                yield pa.array([len(encode(text.as_py() or "")) for text in batch], pa.int64())
+                found = [encode(text.as_py() or "", disallowed_special=()).astype(np.int32) for text in batch]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
         finally:
             # Workers live on for other jobs, which need the memory.
             del encode
             _encoder.cache_clear()
 
-    return docs.withColumn("n_tokens", tokens("text"))
+    # Spark may repeat a deterministic function, once for a filter and once for the result.
+    return docs.withColumn("tokens", tokens.asNondeterministic()("text")).withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
 def bucket_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
@@ -93,40 +96,51 @@ def bucket_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
 def pack(docs: DataFrame, longest: int = 2048, buckets: int = 12, budget: int = 65_536) -> DataFrame:
     """Batches of the documents' token sequences.
 
-    ``docs`` needs ``doc_id`` and ``n_tokens``. A document over ``longest`` tokens becomes
-    several sequences, in order; one without tokens becomes none. Returns a row for each
-    sequence: ``doc_id``, ``part`` (from 0), ``first_token``, ``n_tokens``, ``padded_to``
-    (its bucket's bound) and ``batch`` (from 0 in each bucket). A batch holds at most
-    ``budget`` tokens, padding included; ``budget`` must not be below ``longest``. Only
-    the last batch of a bucket may have room for more. Repeated rows are packed as often
-    as they occur.
+    ``docs`` needs ``doc_id`` and ``n_tokens``; its ``tokens``, if there are any, come back in
+    the sequences. A document over ``longest`` tokens becomes several sequences, in order;
+    one without tokens becomes none. Returns a row for each sequence: ``doc_id``, ``part``
+    (from 0), ``first_token``, ``n_tokens``, ``padded_to`` (its bucket's bound), ``batch``
+    (from 0 in each bucket) and ``tokens``. A batch holds at most ``budget`` tokens, padding
+    included; ``budget`` must not be below ``longest``. Only the last batch of a bucket may
+    have room for more. Repeated rows are packed as often as they occur.
     """
     if budget < longest:
         raise ValueError("a batch must have room for the longest sequence")
+    with_ids = "tokens" in docs.columns
     parts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_tokens") - 1) / longest))
-    sequences = kept(
-        docs.where("n_tokens > 0").select("doc_id", "n_tokens", F.explode(parts).alias("part"))
-        .select("doc_id", "part", (F.col("part") * longest).alias("first_token"), F.least(F.lit(longest), F.col("n_tokens") - F.col("part") * longest).alias("n_tokens"))
+    piece = lambda part: F.struct(
+        part.alias("part"), (part * longest).alias("first_token"), F.least(F.lit(longest), F.col("n_tokens") - part * longest).alias("n_tokens"),
+        *([F.slice("tokens", (part * longest + 1).cast("int"), F.lit(longest)).alias("tokens")] if with_ids else []),
+    )
+    # Written with a number for each sequence, so that the plan below moves lengths only.
+    sequences = written(
+        docs.where("n_tokens > 0").select("doc_id", F.explode(F.transform(parts, piece)).alias("s")).select("doc_id", "s.*")
+        .withColumn("sequence", F.monotonically_increasing_id())
     )
     histogram = np.zeros(longest + 1, dtype=np.int64)
     for row in sequences.groupBy("n_tokens").count().collect():
         histogram[row.n_tokens] = row["count"]
     bounds = bucket_bounds(histogram, buckets)
     if not bounds:
-        return sequences.select("*", F.col("n_tokens").alias("padded_to"), F.col("part").alias("batch"))
+        return sequences.select(
+            "doc_id", "part", "first_token", "n_tokens", F.col("n_tokens").alias("padded_to"), F.col("part").alias("batch"), *(["tokens"] if with_ids else [])
+        )
     upto = np.cumsum(histogram)
     slices = np.diff(upto[bounds], prepend=0) // SLICE + 1
     pick = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("bucket"))
     bucket = F.lit(1) + sum((F.col("n_tokens") > b).cast("int") for b in bounds[:-1])
     # Places in a bucket are counted in slices of about SLICE sequences, so no task orders a whole bucket.
-    spread = sequences.withColumn("bucket", bucket).withColumn("slice", F.pmod(F.xxhash64("doc_id", "part"), pick(slices)))
+    spread = sequences.select("sequence", "n_tokens", bucket.alias("bucket")).withColumn("slice", F.pmod(F.xxhash64("sequence"), pick(slices)))
     sizes = spread.groupBy("bucket", "slice").agg(F.count("*").alias("n"))
     ahead = F.sum("n").over(Window.partitionBy("bucket").orderBy("slice")) - F.col("n")
-    place = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy("doc_id", "part")) - 1
-    return (
+    place = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy("sequence")) - 1
+    padded = pick(bounds).cast("long")
+    batches = written(
         spread.withColumn("place", place).join(sizes.select("bucket", "slice", ahead.alias("ahead")), ["bucket", "slice"])
-        .withColumn("padded_to", pick(bounds).cast("long"))
-        .select("doc_id", "part", "first_token", "n_tokens", "padded_to", F.floor((F.col("ahead") + F.col("place")) / F.floor(F.lit(budget) / F.col("padded_to"))).alias("batch"))
+        .select("sequence", padded.alias("padded_to"), F.floor((F.col("ahead") + F.col("place")) / F.floor(F.lit(budget) / padded)).alias("batch"))
+    )
+    return sequences.join(batches, "sequence").select(
+        "doc_id", "part", "first_token", "n_tokens", "padded_to", "batch", *(["tokens"] if with_ids else [])
     )
 
 
