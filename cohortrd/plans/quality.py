@@ -1,10 +1,10 @@
 """Data-quality reports over the raw episode extracts and the census.
 
 Each is one or two grouped aggregations over the source rows. Keys that can
-be very hot (the placeholder patient id, a large provider) only ever appear
-as grouping keys with mergeable aggregates, so partial aggregation collapses
-them before the shuffle; distinct counts are planned by Spark as a two-level
-aggregation keyed first by (group, value), which spreads a hot group.
+be very hot (a large provider) appear as grouping keys with mergeable aggregates,
+so partial aggregation collapses them before the shuffle; distinct counts are planned by
+Spark as a two-level aggregation keyed first by (group, value), which spreads a hot group.
+Where rows meet the census, those of a hot patient id pass by without being held.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import EXTRACT_YEARS
 from ..functions.dates import age_in_years, financial_year, parse_date_text
+from ..operators.linkage import shared_out
 from ..sources.episodes import SETTINGS, blank_id, load_settings, raw_with_setting
 from ..sources.tables import read_table
 from . import common
@@ -173,13 +174,13 @@ def linkage_conflict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         part = raw.select(F.lit(s.code).alias("setting"), "fyear", F.col("newnhsno").alias("final_nhs_number"), F.col(s.start).alias("start_date"), *[v.alias(c) for c, v in own.items()])
         records = part if records is None else records.unionByName(part)
     persons = common.census(spark, data_dir).select("final_nhs_number", "sex_census", "dod_deaths", parse_date_text("dob_census").alias("birth_date"))
-    linked = records.groupBy(*records.columns).agg(F.count("*").alias("n")).join(persons, "final_nhs_number")
-    judged = F.array(*[
-        F.struct(F.lit(c.name).alias("conflict"), c.checked.alias("checked"), c.conflicting.alias("conflicting")) for c in linkage_conflicts()
+    linked = records.join(shared_out(persons), "final_nhs_number")
+    conflicts = linkage_conflicts()
+    counts = linked.groupBy("setting", "fyear").agg(*[
+        F.struct(F.count_if(c.checked).alias("checked"), F.count_if(c.checked & c.conflicting).alias("conflicting")).alias(c.name) for c in conflicts
     ])
+    kinds = F.array(*[F.struct(F.lit(c.name).alias("conflict"), F.col(f"{c.name}.checked"), F.col(f"{c.name}.conflicting")) for c in conflicts])
     return (
-        linked.select("setting", "fyear", "n", F.explode(judged).alias("j")).where("j.checked")
-        .groupBy("setting", "fyear", "j.conflict")
-        .agg(F.sum("n").alias("checked"), F.sum(F.when(F.col("j.conflicting"), F.col("n")).otherwise(0)).alias("conflicting"))
+        counts.select("setting", "fyear", F.explode(kinds).alias("k")).select("setting", "fyear", "k.*").where("checked > 0")
         .withColumn("share", F.col("conflicting") / F.col("checked"))
     )
