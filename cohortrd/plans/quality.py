@@ -25,24 +25,20 @@ from . import common
 def episode_linkage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of episodes per setting and year whose id matches a census person.
 
-    Episodes are first counted per (id, setting, year) with partial
-    aggregation, so a hot id (the placeholder) reaches the join as one row
-    per setting and year; the join then only sees distinct ids.
+    Episodes stream past the census ids and are counted per setting and year where
+    they meet, so that no task holds an entry for each patient and year.
     """
     ids = common.census(spark, data_dir).select(
         F.col("final_nhs_number").alias("newnhsno"), F.lit(True).alias("_linked")
     )
-    per_id = raw_with_setting(spark, data_dir).groupBy("newnhsno", "setting", "fyear").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    linked = per_id.join(ids, "newnhsno", "left")
+    linked = raw_with_setting(spark, data_dir).join(shared_out(ids), "newnhsno", "left")
     is_blank = blank_id(F.col("newnhsno"))
     return (
         linked.groupBy("setting", "fyear")
         .agg(
-            F.sum("_rows").alias("episodes"),
-            F.coalesce(F.sum(F.when(F.col("_linked") & ~is_blank, F.col("_rows"))), F.lit(0)).alias("linked"),
-            F.coalesce(F.sum(F.when(is_blank, F.col("_rows"))), F.lit(0)).alias("blank_ids"),
+            F.count(F.lit(1)).alias("episodes"),
+            F.count_if(F.col("_linked").isNotNull() & ~is_blank).alias("linked"),
+            F.count_if(is_blank).alias("blank_ids"),
         )
         .withColumn("link_rate", F.col("linked") / F.col("episodes"))
     )

@@ -12,7 +12,7 @@ from .test_plans import plan_text
 
 
 @pytest.mark.parametrize("job", [
-    quality.linkage_conflict_rates,
+    quality.linkage_conflict_rates, quality.episode_linkage_rate,
 ])
 def test_census_is_shared_out(spark, data_dir, job):
     text = plan_text(job(spark, data_dir))
@@ -22,7 +22,7 @@ def test_census_is_shared_out(spark, data_dir, job):
     assert not [keys for keys in sent if "nhs" in keys]
 
 
-@pytest.mark.parametrize("job", [quality.linkage_conflict_rates])
+@pytest.mark.parametrize("job", [quality.linkage_conflict_rates, quality.episode_linkage_rate])
 def test_records_are_not_grouped_by_patient(spark, data_dir, job):
     keys = re.findall(r"Keys \[\d+\]: \[(.*?)\]", plan_text(job(spark, data_dir)))
     assert keys and not [k for k in keys if "nhs" in k]
