@@ -248,12 +248,15 @@ def setting_utilisation_by_cohort(spark: SparkSession, data_dir: str) -> DataFra
     )
     sizes = population.groupBy("analysis", "cohort").agg(F.count(F.lit(1)).alias("cohort_persons"))
     episodes = common.flagged_episodes(spark, data_dir, settings=("APC", "OP", "AE"), extra=["fyear"])
-    # Episodes are counted per (id, setting, year) map-side first: a hot id
-    # reaches the join as at most one row per setting and year.
-    per_id = episodes.groupBy("newnhsno", "setting", "fyear").agg(F.count(F.lit(1)).alias("_n"))
-    linked = episodes_of_persons(per_id, population, ["setting", "fyear", "_n"], ["analysis", "cohort"])
-    agg = linked.groupBy("analysis", "cohort", "setting", "fyear").agg(
-        F.sum("_n").cast("long").alias("episodes"), F.count_distinct("newnhsno").alias("persons")
+    # The join brings each person's episodes together, so counting them moves no rows. A fixed number
+    # of shares keeps small what a task counts; otherwise Spark would merge them by their compressed size.
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    linked = episodes_of_persons(
+        episodes, population.repartition(shares, "final_nhs_number"), ["setting", "fyear"], ["analysis", "cohort"]
+    )
+    per_person = linked.groupBy("newnhsno", "analysis", "cohort", "setting", "fyear").agg(F.count(F.lit(1)).alias("_n"))
+    agg = per_person.groupBy("analysis", "cohort", "setting", "fyear").agg(
+        F.sum("_n").alias("episodes"), F.count(F.lit(1)).alias("persons")
     )
     return common.join_on(agg, sizes, ["analysis", "cohort"], "left").select(
         "analysis", "cohort", "setting", "fyear", "episodes", "persons",
