@@ -100,7 +100,7 @@ def episode_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     births = common.census(spark, data_dir).select(
         F.col("final_nhs_number").alias("newnhsno"), parse_date_text("dob_census").alias("_dob")
     )
-    early = apc.where("epistart is not null").join(births, "newnhsno").where(F.col("epistart") < F.col("_dob"))
+    early = apc.where("epistart is not null").join(shared_out(births), "newnhsno").where(F.col("epistart") < F.col("_dob"))
     return dates.unionByName(early.drop("_dob").withColumn("anomaly", F.lit("before_birth")))
 
 

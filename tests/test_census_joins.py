@@ -12,7 +12,7 @@ from .test_plans import plan_text
 
 
 @pytest.mark.parametrize("job", [
-    quality.linkage_conflict_rates, quality.episode_linkage_rate, rates.setting_utilisation_by_cohort,
+    quality.linkage_conflict_rates, quality.episode_linkage_rate, quality.episode_date_anomalies, rates.setting_utilisation_by_cohort,
 ])
 def test_census_is_shared_out(spark, data_dir, job):
     text = plan_text(job(spark, data_dir))
