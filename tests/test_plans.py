@@ -9,7 +9,7 @@ import io
 import numpy as np
 
 from cohortrd.operators.discontinuity import local_linear_rd
-from cohortrd.plans import common, extract
+from cohortrd.plans import common, extract, run
 
 
 def plan_text(df) -> str:
@@ -43,3 +43,10 @@ def test_local_linear_fit_shuffles_once(spark):
     cells = spark.createDataFrame(rows, "outcome string, x double, y double, w double, cutoff double, h double")
     text = plan_text(local_linear_rd(cells, ["outcome"], variance="nn"))
     assert text.count("Exchange (") == 1
+
+
+def test_estimates_share_one_person_table(spark, data_dir, monkeypatch):
+    built, build = [], common.analysis_persons
+    monkeypatch.setattr(common, "analysis_persons", lambda *args, **more: built.append(1) or build(*args, **more))
+    run.estimates_long_rows(spark, data_dir, comparisons=["non_cohort_vs_catch_up"])
+    assert len(built) == 1
