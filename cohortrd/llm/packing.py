@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .storage import written
+from .storage import kept, written
 
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-SLICE = 10_000
+# Texts that are encoded before their tokens are handed on.
+RUN = 200
 
 
 @lru_cache(maxsize=2)
@@ -50,9 +51,9 @@ def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _encoder(shared.value).encode_to_numpy
         try:
-            for batch in texts:
-                # One text at a time, so that never a whole batch is held as strings.
-                found = [encode(text.as_py() or "", disallowed_special=()).astype(np.int32) for text in batch]
+            # A few texts at a time, so that never the tokens of a whole batch are held.
+            for few in (batch[at : at + RUN] for batch in texts for at in range(0, len(batch), RUN)):
+                found = [encode(text.as_py() or "", disallowed_special=()).view(np.int32) for text in few]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
         finally:
@@ -112,35 +113,33 @@ def pack(docs: DataFrame, longest: int = 2048, buckets: int = 12, budget: int =
         part.alias("part"), (part * longest).alias("first_token"), F.least(F.lit(longest), F.col("n_tokens") - part * longest).alias("n_tokens"),
         *([F.slice("tokens", (part * longest + 1).cast("int"), F.lit(longest)).alias("tokens")] if with_ids else []),
     )
-    # Written with a number for each sequence, so that the plan below moves lengths only.
+    # Each task writes its sequences by length, so those of a bucket lie together: where a bucket starts among
+    # a task's sequences tells the place of each, and token ids need no exchange.
     sequences = written(
         docs.where("n_tokens > 0").select("doc_id", F.explode(F.transform(parts, piece)).alias("s")).select("doc_id", "s.*")
-        .withColumn("sequence", F.monotonically_increasing_id())
+        .sortWithinPartitions("n_tokens").withColumn("sequence", F.monotonically_increasing_id())
     )
+    task, at = F.shiftright("sequence", 33), F.col("sequence").bitwiseAND((1 << 33) - 1)
+    lengths = kept(sequences.groupBy(task.alias("task"), "n_tokens").agg(F.count("*").alias("n"), F.min(at).alias("first")))
     histogram = np.zeros(longest + 1, dtype=np.int64)
-    for row in sequences.groupBy("n_tokens").count().collect():
-        histogram[row.n_tokens] = row["count"]
+    for row in lengths.groupBy("n_tokens").agg(F.sum("n").alias("n")).collect():
+        histogram[row.n_tokens] = row.n
     bounds = bucket_bounds(histogram, buckets)
     if not bounds:
         return sequences.select(
             "doc_id", "part", "first_token", "n_tokens", F.col("n_tokens").alias("padded_to"), F.col("part").alias("batch"), *(["tokens"] if with_ids else [])
         )
-    upto = np.cumsum(histogram)
-    slices = np.diff(upto[bounds], prepend=0) // SLICE + 1
-    pick = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("bucket"))
-    bucket = F.lit(1) + sum((F.col("n_tokens") > b).cast("int") for b in bounds[:-1])
-    # Places in a bucket are counted in slices of about SLICE sequences, so no task orders a whole bucket.
-    spread = sequences.select("sequence", "n_tokens", bucket.alias("bucket")).withColumn("slice", F.pmod(F.xxhash64("sequence"), pick(slices)))
-    sizes = spread.groupBy("bucket", "slice").agg(F.count("*").alias("n"))
-    ahead = F.sum("n").over(Window.partitionBy("bucket").orderBy("slice")) - F.col("n")
-    place = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy("sequence")) - 1
-    padded = pick(bounds).cast("long")
-    batches = written(
-        spread.withColumn("place", place).join(sizes.select("bucket", "slice", ahead.alias("ahead")), ["bucket", "slice"])
-        .select("sequence", padded.alias("padded_to"), F.floor((F.col("ahead") + F.col("place")) / F.floor(F.lit(budget) / padded)).alias("batch"))
+    padded = F.element_at(
+        F.array(*[F.lit(b).cast("long") for b in bounds]), F.lit(1) + sum(((F.col("n_tokens") > b).cast("int") for b in bounds[:-1]), F.lit(0))
     )
-    return sequences.join(batches, "sequence").select(
-        "doc_id", "part", "first_token", "n_tokens", "padded_to", "batch", *(["tokens"] if with_ids else [])
+    starts = lengths.groupBy("task", padded.alias("padded_to")).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+    ahead = F.sum("n").over(Window.partitionBy("padded_to").orderBy("task")) - F.col("n")
+    # A row for each task and bucket, so this table is small however many sequences there are.
+    starts = starts.select("task", "padded_to", (ahead - F.col("first")).alias("shift"))
+    return (
+        sequences.withColumns({"task": task, "at": at, "padded_to": padded}).join(F.broadcast(starts), ["task", "padded_to"])
+        .withColumn("batch", F.floor((F.col("at") + F.col("shift")) / F.floor(F.lit(budget) / F.col("padded_to"))))
+        .select("doc_id", "part", "first_token", "n_tokens", "padded_to", "batch", *(["tokens"] if with_ids else []))
     )
 
 
